@@ -135,3 +135,116 @@ def top_k_by_dot_product(
         .where(F.col("rank") <= k)
         .select("user_id", "rank", "item_id", "score")
     )
+
+
+# -- approximate top-k by an inverted file over item clusters -------------------------------------
+
+def _approx_partition(item_ids, items, cluster_of, centroids, radii, k, probe, width):
+    order = np.argsort(cluster_of, kind="stable")
+    item_ids, items, cluster_of = item_ids[order], items[order], cluster_of[order]
+    n_lists = centroids.shape[0]
+    starts = np.searchsorted(cluster_of, np.arange(n_lists))
+    ends = np.searchsorted(cluster_of, np.arange(n_lists), side="right")
+    sizes = ends - starts
+    kk = min(k, items.shape[0])
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            users = _vectors(batch.column(1), width)
+            norms = np.linalg.norm(users, axis=1)
+            # No item of cluster c can score above u . centre_c + |u| * radius_c.
+            bound = users @ centroids.T + norms[:, None] * radii[None, :]
+            ranked = np.argsort(-bound, axis=1, kind="stable")
+            covered = np.cumsum(sizes[ranked], axis=1)
+            # Probe the best clusters, and more where they hold fewer than k items.
+            needed = np.maximum(probe, (covered < kk).sum(axis=1) + 1)
+            probed = np.zeros((len(ids), n_lists), dtype=bool)
+            rows = np.repeat(np.arange(len(ids)), n_lists).reshape(len(ids), n_lists)
+            take = np.arange(n_lists)[None, :] < needed[:, None]
+            probed[rows[take], ranked[take]] = True
+            cand_rows, cand_items = [], []
+            for c in range(n_lists):
+                if sizes[c] == 0:
+                    continue
+                who = np.nonzero(probed[:, c])[0]
+                if who.size == 0:
+                    continue
+                block = items[starts[c] : ends[c]]
+                scores = users[who] @ block.T
+                keep = min(kk, block.shape[0])
+                best = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
+                cand_rows.append(np.repeat(who, keep))
+                cand_items.append((best + starts[c]).ravel())
+            r = np.concatenate(cand_rows)
+            i = np.concatenate(cand_items)
+            exact = exact_scores(users[r], items[i])
+            o = np.lexsort((item_ids[i], -exact, r))
+            r, i, exact = r[o], i[o], exact[o]
+            first = np.searchsorted(r, np.arange(len(ids)))
+            rank = np.arange(r.shape[0]) - first[r]
+            sel = rank < kk
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[r[sel]], pa.int64()), pa.array((rank[sel] + 1).astype(np.int32), pa.int32()),
+                 pa.array(item_ids[i[sel]], pa.int64()), pa.array(exact[sel], pa.float64())],
+                names=["user_id", "rank", "item_id", "score"],
+            )
+
+    return run
+
+
+def approximate_top_k(
+    users: DataFrame,
+    items: DataFrame,
+    k: int = 10,
+    probe_fraction: float = 0.5,
+    n_lists: int | None = None,
+    seed: int = 42,
+    user_id: str = "id",
+    item_id: str = "id",
+    features: str = "features",
+) -> DataFrame:
+    """About the k best items per user by dot product, scoring only a fraction of the catalogue.
+
+    Items are clustered with Spark ML k-means (about sqrt(n) clusters), and each
+    cluster keeps its centre and radius. No item of a cluster can score above
+    ``u . centre + |u| * radius``, so each user probes the clusters with the
+    highest such bound: the best ``probe_fraction`` of them, more if they hold
+    fewer than k items. The probed items are ranked exactly. Scores are exact dot products; only the
+    candidate set is approximate. Catalogues larger than one broadcast block use
+    the exact blocked search instead.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    spark = users.sparkSession
+    item_table = items.select(F.col(item_id).cast("bigint").alias("id"), F.col(features).alias("f"))
+    size = item_table.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("f")).alias("w")).collect()[0]
+    n_items, width = int(size["n"]), int(size["w"] or 0)
+    if n_items == 0 or n_items * (width * 8 + 8) > BLOCK_BYTES:
+        return top_k_by_dot_product(users, items, k, user_id, item_id, features)
+    vectors = item_table.select("id", "f", array_to_vector(F.transform("f", lambda x: x.cast("double"))).alias("a"))
+    lists = n_lists or max(1, int(round(math.sqrt(n_items))))
+    model = KMeans(k=min(lists, n_items), seed=seed, featuresCol="a", predictionCol="c", maxIter=20).fit(vectors)
+    # The item table passed the size check above, so it can be collected for the broadcast.
+    rows = sorted(model.transform(vectors).select("id", "f", "c").collect(), key=lambda r: r["id"])
+    ids = np.array([r["id"] for r in rows], dtype=np.int64)
+    vecs = np.array([r["f"] for r in rows], dtype=np.float64).reshape(len(rows), width)
+    cluster_of = np.array([r["c"] for r in rows], dtype=np.int64)
+    n_clusters = int(cluster_of.max()) + 1
+    centroids = np.zeros((n_clusters, width))
+    np.add.at(centroids, cluster_of, vecs)
+    centroids /= np.maximum(np.bincount(cluster_of, minlength=n_clusters), 1)[:, None]
+    radii = np.zeros(n_clusters)
+    np.maximum.at(radii, cluster_of, np.linalg.norm(vecs - centroids[cluster_of], axis=1))
+    probe = max(1, math.ceil(probe_fraction * centroids.shape[0]))
+    shared = spark.sparkContext.broadcast((ids, vecs, cluster_of, centroids, radii))
+    user_table = users.select(F.col(user_id).cast("bigint").alias("id"), F.col(features).alias("f"))
+
+    def run(batches):
+        i_ids, i_vecs, i_cluster, cents, rads = shared.value
+        yield from _approx_partition(i_ids, i_vecs, i_cluster, cents, rads, k, probe, width)(batches)
+
+    return user_table.mapInArrow(run, RESULT_SCHEMA)
