@@ -24,7 +24,6 @@ from harrow.operators.scaling import (
     average_name,
     minmax_column,
     numeric_statistics,
-    statistics_frame,
     sum_columns,
     zscore_column,
 )
@@ -162,14 +161,13 @@ class FittedFeatureTransform(Model):
         )
 
     def save(self, path: str, output_schema: T.StructType | None = None) -> None:
-        """Write vocabularies (Parquet), parameters and statistics (JSON) and the output schema."""
+        """Write the vocabularies (Parquet) and one JSON document with parameters, statistics and schema."""
         spark = SparkSession.getActiveSession()
-        _write_text(spark, join_path(path, "params"), self.params_json())
+        document = json.loads(self.params_json())
+        document["schema"] = output_schema.json() if output_schema is not None else None
+        _write_text(spark, join_path(path, "params"), json.dumps(document, sort_keys=True))
         if self.vocabulary is not None:
             self.vocabulary.write.parquet(join_path(path, "vocabulary"))
-        statistics_frame(spark, self.stats).coalesce(1).write.parquet(join_path(path, "statistics"))
-        if output_schema is not None:
-            _write_text(spark, join_path(path, "schema"), output_schema.json())
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FittedFeatureTransform":
@@ -189,7 +187,11 @@ class FittedFeatureTransform(Model):
 
 
 def load_schema(spark: SparkSession, path: str) -> T.StructType:
-    return T.StructType.fromJson(json.loads(_read_text(spark, join_path(path, "schema"))))
+    """The output schema saved with a transform."""
+    saved = json.loads(_read_text(spark, join_path(path, "params")))["schema"]
+    if saved is None:
+        raise ValueError(f"no output schema was saved at {path}")
+    return T.StructType.fromJson(json.loads(saved))
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from harrow.operators.sparse_rows import INDICES_FOR_KEYS, KEYS_FOR_INDICES, sparse_rows
 from harrow.plans.workspace import join_path
-from harrow.sources.delimited import RATINGS_LAYOUT, checked_lines, typed_values
+from harrow.sources.delimited import RATINGS_LAYOUT, checked_lines, field_columns, typed_values
 from harrow.sources.text_shards import write_json_lines
 from harrow.sources.tfrecord import write_tfrecords
 
@@ -51,7 +51,7 @@ def prepare_ratings(
     checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line").write.parquet(
         out.path("quarantine")
     )
-    typed = checked.where(F.col("reason").isNull()).select(*typed_values(F.col("fields"), RATINGS_LAYOUT))
+    typed = checked.where(F.col("reason").isNull()).select(*typed_values(field_columns(RATINGS_LAYOUT), RATINGS_LAYOUT))
     typed.select(
         F.col(user_col).alias("keys"), F.col(item_col).alias("indices"), F.col(rating_col).cast("float").alias("values")
     ).write.parquet(out.path("triples"))

@@ -22,7 +22,7 @@ from harrow.operators.feature_transform import FittedFeatureTransform
 from harrow.operators.sparse_rows import interaction_projection
 from harrow.operators.wide_deep import assemble
 from harrow.plans.workspace import join_path
-from harrow.sources.delimited import RATINGS_LAYOUT, checked_lines, typed_values
+from harrow.sources.delimited import RATINGS_LAYOUT, checked_lines, field_columns, typed_values
 from harrow.sources.json_instances import decode_json_lines, instance_schema
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
@@ -57,7 +57,7 @@ def start_ratings_ingest(
     checked = checked_lines(lines, RATINGS_LAYOUT)
     ok = F.col("reason").isNull()
     # Typed values are computed only for valid lines; the casts would fail on the others.
-    guarded = [F.when(ok, v) for v in typed_values(F.col("fields"), RATINGS_LAYOUT)]
+    guarded = [F.when(ok, v) for v in typed_values(field_columns(RATINGS_LAYOUT), RATINGS_LAYOUT)]
     rows = checked.select(
         "file_name",
         "line_no",
