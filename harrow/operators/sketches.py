@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harrow.functions.columns import is_token
+from harrow.plans.shipping import ship_package
 
 SUMMARY_SCHEMA = "column_name string, token string, count bigint, decrement bigint, n bigint"
 
@@ -137,6 +138,7 @@ def frequent_tokens(df: DataFrame, columns: Sequence[str], phi: float = 0.001, e
     if not 0 < eps < phi:
         raise ValueError("need 0 < eps < phi")
     k = math.ceil(1.0 / eps)
+    ship_package(df.sparkSession)
     tokens = df.select(*[F.when(is_token(c), F.col(c)).alias(c) for c in columns])
     summaries = tokens.mapInPandas(_summaries(list(columns), k), SUMMARY_SCHEMA)
     totals = (

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from harrow.plans.shipping import ship_package
+
 # Largest item block broadcast to the scoring tasks, in bytes of float64 vectors.
 BLOCK_BYTES = 256 * 1024 * 1024
 # Score-matrix cells per NumPy product, bounding task memory (8 bytes each).
@@ -99,6 +101,7 @@ def top_k_by_dot_product(
 ) -> DataFrame:
     """(user_id, rank, item_id, score): each user's k best items, rank 1 first."""
     spark = users.sparkSession
+    ship_package(spark)
     item_table = items.select(F.col(item_id).cast("bigint").alias("id"), F.col(features).alias("f"))
     size = item_table.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("f")).alias("w")).collect()[0]
     n_items, width = int(size["n"]), int(size["w"] or 0)
@@ -220,6 +223,7 @@ def approximate_top_k(
     from pyspark.ml.functions import array_to_vector
 
     spark = users.sparkSession
+    ship_package(spark)
     item_table = items.select(F.col(item_id).cast("bigint").alias("id"), F.col(features).alias("f"))
     size = item_table.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("f")).alias("w")).collect()[0]
     n_items, width = int(size["n"]), int(size["w"] or 0)

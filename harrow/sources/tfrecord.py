@@ -35,6 +35,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from harrow.plans.shipping import ship_package
 from harrow.functions.example_codec import (
     BYTES,
     FLOAT,
@@ -216,6 +217,7 @@ class TFRecordDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    ship_package(spark)
     spark.dataSource.register(TFRecordDataSource)
 
 
