@@ -35,17 +35,53 @@ def interaction_projection(
     )
 
 
-def sparse_rows(triples: DataFrame, orientation: str = INDICES_FOR_KEYS) -> DataFrame:
+# A key holding at least this share of a sample of the rows is treated as hot.
+HOT_SHARE = 0.01
+HOT_SAMPLE = 0.01
+HOT_SALTS = 32
+
+
+def hot_keys(values: DataFrame, column: str, share: float = HOT_SHARE, fraction: float = HOT_SAMPLE, seed: int = 7) -> list:
+    """Keys holding at least ``share`` of a seeded sample of the rows (at most 1 / share keys).
+
+    Only the key column is scanned; the sample decides the plan, never which
+    rows are kept.
+    """
+    sampled = values.select(column).sample(fraction=fraction, seed=seed)
+    counts = sampled.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    total = sampled.agg(F.count(F.lit(1)).alias("total"))
+    hot = counts.crossJoin(total).where(
+        (F.col("n") >= F.lit(share) * F.col("total")) & (F.col("n") >= 2)
+    )
+    return [r[column] for r in hot.select(column).collect()]
+
+
+def _rows(grouped: DataFrame) -> DataFrame:
+    return grouped.select(
+        F.array(F.col("g")).alias("keys"),
+        F.col("entries.i").alias("indices"),
+        F.col("entries.v").alias("values"),
+        F.size("entries").cast("bigint").alias("nnz"),
+    )
+
+
+def sparse_rows(
+    triples: DataFrame, orientation: str = INDICES_FOR_KEYS, split_hot_keys: bool = True
+) -> DataFrame:
     """Group triples into sparse rows: ``keys`` = [group id], aligned ``indices`` and ``values``.
 
     ``indices_for_keys`` groups by user (``keys``); ``keys_for_indices`` groups by
     item, and then ``keys`` holds the item and ``indices`` the users. Lists are
     sorted by (index, value) and keep every repeated pair, so the rows explode back
-    to the input multiset.
+    to the input multiset. The (index, value) pairs travel as one array of
+    structs so they cannot lose alignment.
 
-    One aggregate exchange on the group id. The (index, value) pairs travel as one
-    array of structs so they cannot lose alignment; ``collect_list`` combines
-    map-side, and ``sort_array`` merges the pre-collected runs in the final task.
+    Ordinary keys take one aggregate exchange, with ``collect_list`` combined
+    map-side. Hot keys (found by ``hot_keys``) are split: their entries are
+    salted by a hash of (index, value) into ``HOT_SALTS`` groups that are
+    collected and sorted in parallel, and the sorted runs are then merged per
+    key (the sort merges runs in near-linear time). Each output row is still
+    one row, as the format requires.
     """
     if orientation == INDICES_FOR_KEYS:
         group, other = "keys", "indices"
@@ -58,15 +94,20 @@ def sparse_rows(triples: DataFrame, orientation: str = INDICES_FOR_KEYS) -> Data
         require_not_null(other, f"null {other} in interaction triples").alias("i"),
         F.col("values").cast("float").alias("v"),
     )
-    grouped = checked.groupBy("g").agg(
-        F.sort_array(F.collect_list(F.struct("i", "v"))).alias("entries")
-    )
-    return grouped.select(
-        F.array(F.col("g")).alias("keys"),
-        F.col("entries.i").alias("indices"),
-        F.col("entries.v").alias("values"),
-        F.size("entries").cast("bigint").alias("nnz"),
+    hot = hot_keys(checked, "g") if split_hot_keys else []
+    entry = F.struct("i", "v")
+    if not hot:
+        return _rows(checked.groupBy("g").agg(F.sort_array(F.collect_list(entry)).alias("entries")))
+    is_hot = F.col("g").isin(hot)
+    ordinary = checked.where(~is_hot).groupBy("g").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    runs = (
+        checked.where(is_hot)
+        .withColumn("salt", F.pmod(F.xxhash64("i", "v"), F.lit(HOT_SALTS)))
+        .groupBy("g", "salt")
+        .agg(F.sort_array(F.collect_list(entry)).alias("run"))
     )
+    merged = runs.groupBy("g").agg(F.sort_array(F.flatten(F.collect_list("run"))).alias("entries"))
+    return _rows(ordinary.unionByName(merged))
 
 
 def explode_sparse_rows(rows: DataFrame, orientation: str = INDICES_FOR_KEYS) -> DataFrame:

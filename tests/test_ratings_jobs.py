@@ -85,3 +85,14 @@ def test_pair_split_shared_by_repeats(spark, sf001):
     assert 0.75 < share < 0.85
     again = rj.ratings_train_eval_split(spark, sf001).repartition(7)
     assert again.exceptAll(tagged).count() == 0
+
+
+def test_hot_keys_are_split_and_rows_stay_whole(spark, sf001):
+    from harrow.operators.sparse_rows import hot_keys
+
+    triples = rj.interaction_projection_job(spark, sf001)
+    hot = hot_keys(triples.withColumnRenamed("indices", "g"), "g")
+    assert 318 in hot and len(hot) <= 100
+    split = sparse_rows(triples, KEYS_FOR_INDICES)
+    plain = sparse_rows(triples, KEYS_FOR_INDICES, split_hot_keys=False)
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
