@@ -48,12 +48,10 @@ def hot_keys(values: DataFrame, column: str, share: float = HOT_SHARE, fraction:
     rows are kept.
     """
     sampled = values.select(column).sample(fraction=fraction, seed=seed)
+    total = sampled.count()
+    threshold = max(2.0, share * total)
     counts = sampled.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    total = sampled.agg(F.count(F.lit(1)).alias("total"))
-    hot = counts.crossJoin(total).where(
-        (F.col("n") >= F.lit(share) * F.col("total")) & (F.col("n") >= 2)
-    )
-    return [r[column] for r in hot.select(column).collect()]
+    return [r[column] for r in counts.where(F.col("n") >= F.lit(threshold)).select(column).collect()]
 
 
 def _rows(grouped: DataFrame) -> DataFrame:

@@ -66,22 +66,19 @@ def recommender_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factorise the train part of the ratings; RMSE on held-out ratings against the train mean."""
     ratings = read_table(spark, data_dir, "ratings")
     train, held_out = train_eval(ratings, ["userId", "movieId"], seed=42, train_fraction=0.8)
-    train = train.checkpoint(eager=True)
     factors = fit_factors(train, rank=RANK)
     known_users = train.select(F.col("userId").alias("__u")).distinct()
     known_items = train.select(F.col("movieId").alias("__i")).distinct()
     evaluable = held_out.join(known_users, held_out["userId"] == known_users["__u"], "left_semi").join(
         known_items, held_out["movieId"] == known_items["__i"], "left_semi"
     )
-    train_stats = train.agg(F.count(F.lit(1)).alias("train_rows"), F.avg(F.col("rating").cast("double")).alias("mu"))
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("rating").cast("double")).alias("mu")).collect()[0]
     scored = score_ratings(evaluable, factors.users, factors.items)
-    summary = scored.crossJoin(F.broadcast(train_stats.select("mu"))).agg(
+    return scored.agg(
+        F.lit(int(stats["n"])).cast("bigint").alias("train_rows"),
         F.count(F.lit(1)).cast("bigint").alias("eval_rows"),
         F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).alias("rmse"),
-        F.sqrt(F.avg(F.pow(F.col("label") - F.col("mu"), 2))).alias("baseline_rmse"),
-    )
-    return train_stats.select(F.col("train_rows").cast("bigint")).crossJoin(summary).select(
-        "train_rows", "eval_rows", "rmse", "baseline_rmse"
+        F.sqrt(F.avg(F.pow(F.col("label") - F.lit(stats["mu"]), 2))).alias("baseline_rmse"),
     )
 
 
