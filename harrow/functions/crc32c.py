@@ -124,6 +124,21 @@ def crc32c(message: bytes) -> int:
     return int(crc32c_many([message])[0])
 
 
+_T0_LIST = [int(x) for x in T0]
+
+
+def crc32c_short(message: bytes) -> int:
+    """CRC32C of a few bytes (such as a record header) with a plain table loop."""
+    c = 0xFFFFFFFF
+    for b in message:
+        c = (c >> 8) ^ _T0_LIST[(c ^ b) & 0xFF]
+    return c ^ 0xFFFFFFFF
+
+
+def mask_one(crc: int) -> int:
+    return ((((crc >> 15) | (crc << 17)) & 0xFFFFFFFF) + MASK_DELTA) & 0xFFFFFFFF
+
+
 def mask(crc: np.ndarray) -> np.ndarray:
     """TFRecord's masked CRC: rotate right by 15 bits and add a constant, modulo 2^32."""
     c = crc.astype(np.uint64)

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from harrow.functions.crc32c import crc32c_many, mask
+from harrow.functions.crc32c import crc32c_many, crc32c_short, mask, mask_one
 
 INT64, FLOAT, BYTES = "int64", "float", "bytes"
 _LIST_FIELD = {BYTES: 1, FLOAT: 2, INT64: 3}
@@ -180,6 +180,37 @@ def split_records(data: bytes) -> list[bytes]:
     return payloads
 
 
+def iter_record_batches(stream, batch_records: int = 4096, max_batch_bytes: int = 64 << 20):
+    """Payload batches from a TFRecord byte stream, read incrementally and checksum-verified.
+
+    Memory holds at most one batch of records (bounded by count and bytes), not
+    the whole file.
+    """
+    while True:
+        payloads, payload_crcs, size = [], [], 0
+        while len(payloads) < batch_records and size < max_batch_bytes:
+            head = stream.read(12)
+            if not head:
+                break
+            if len(head) < 12:
+                raise RecordError("cut-off record header")
+            # The length is trusted only after its own checksum, before reading the body.
+            if mask_one(crc32c_short(head[:8])) != struct.unpack("<I", head[8:12])[0]:
+                raise RecordError("bad length checksum")
+            (length,) = struct.unpack("<Q", head[:8])
+            body = stream.read(length + 4)
+            if len(body) < length + 4:
+                raise RecordError("cut-off record")
+            payloads.append(body[:length])
+            payload_crcs.append(struct.unpack("<I", body[length:])[0])
+            size += length
+        if not payloads:
+            return
+        if (mask(crc32c_many(payloads)) != np.array(payload_crcs, dtype=np.uint32)).any():
+            raise RecordError("bad payload checksum")
+        yield payloads
+
+
 def _fields(buf: bytes, start: int, end: int):
     """(field number, wire type, value) for each field in buf[start:end]; LEN values as (s, e)."""
     pos = start

@@ -1,8 +1,9 @@
 """TFRecord files of ``Example`` messages as a Spark data source (``format("tfrecord")``).
 
 Reading: one input partition per ``.tfrecords`` file (the format has no sync
-markers, so a file cannot be split); each task decodes its file into Arrow
-batches under the schema the caller supplies (arrays of long, float, double,
+markers, so a file cannot be split); each task streams its file, verifying
+checksums batch by batch, and decodes it into Arrow batches under the schema
+the caller supplies (arrays of long, float, double,
 string or binary). Any map order and packed or unpacked numbers are accepted;
 an empty file gives no rows; a bad checksum or a cut-off record fails the job.
 
@@ -44,7 +45,7 @@ from harrow.functions.example_codec import (
     decode_example,
     encode_examples,
     frame_records,
-    split_records,
+    iter_record_batches,
 )
 
 SUFFIX = ".tfrecords"
@@ -127,14 +128,12 @@ class _Reader(DataSourceReader):
 
     def read(self, partition: _FilePartition) -> Iterator[pa.RecordBatch]:
         fs, p = _filesystem(partition.path)
-        with fs.open_input_stream(p) as f:
-            data = f.read()
-        payloads = split_records(data)
         names = [f.name for f in self.schema.fields]
-        for s in range(0, len(payloads), BATCH_ROWS):
-            decoded = [decode_example(x) for x in payloads[s : s + BATCH_ROWS]]
-            cols = [_column([d.get(f.name) for d in decoded], f.dataType) for f in self.schema.fields]
-            yield pa.RecordBatch.from_arrays(cols, names=names)
+        with fs.open_input_stream(p) as stream:
+            for payloads in iter_record_batches(stream, BATCH_ROWS):
+                decoded = [decode_example(x) for x in payloads]
+                cols = [_column([d.get(f.name) for d in decoded], f.dataType) for f in self.schema.fields]
+                yield pa.RecordBatch.from_arrays(cols, names=names)
 
 
 @dataclass

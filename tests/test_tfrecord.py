@@ -157,3 +157,28 @@ def test_ratings_preparation(spark, sf001):
         sorted_ok = rows.where(F.expr("indices = transform(sort_array(arrays_zip(indices, values)), x -> x.indices)"))
         assert sorted_ok.count() == rows.count()
     assert invalid_lines(lines).count() > 0
+
+
+def test_streamed_reading_matches_whole_file(scratch):
+    import io
+
+    from harrow.functions.example_codec import iter_record_batches
+
+    feats = [("keys", INT64, np.arange(50), np.arange(51))]
+    data = frame_records(encode_examples(50, feats))
+    batches = list(iter_record_batches(io.BytesIO(data), batch_records=7))
+    assert [len(b) for b in batches] == [7] * 7 + [1]
+    assert [p for b in batches for p in b] == split_records(data)
+    with pytest.raises(RecordError):
+        list(iter_record_batches(io.BytesIO(data[:-3]), batch_records=7))
+
+
+def test_corrupted_length_is_caught_before_reading(scratch):
+    import io
+
+    from harrow.functions.example_codec import iter_record_batches
+
+    data = bytearray(frame_records(encode_examples(1, _first_row_features())))
+    data[7] = 0x7F  # a length near 2^63, made up for the test
+    with pytest.raises(RecordError, match="length"):
+        list(iter_record_batches(io.BytesIO(bytes(data))))
