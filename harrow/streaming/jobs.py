@@ -124,6 +124,16 @@ def current_rows(spark: SparkSession, out: str) -> DataFrame:
     return log.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").select("keys", "indices", "values", "nnz")
 
 
+def compact_rows(spark: SparkSession, out: str, snapshot: str) -> DataFrame:
+    """Write the latest row of every user to ``snapshot`` (a new folder) and read it back.
+
+    The per-batch log only grows; a periodic snapshot gives readers one row per
+    user without scanning every earlier version. The log itself is left as is.
+    """
+    current_rows(spark, out).write.parquet(snapshot)
+    return spark.read.parquet(snapshot)
+
+
 # -- feature transform and scoring on arriving instances -----------------------------------------
 
 def start_feature_transform(
