@@ -16,3 +16,19 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; projections and filters push into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer partitions than the cluster has cores.
+
+    Use right after a scan, before CPU-heavy per-row work (parsing, scoring).
+    Inputs already split into at least that many partitions, as large tables
+    are, pass through unchanged, so no shuffle is added at scale; so do streams,
+    whose micro-batches are planned per trigger.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
