@@ -2,9 +2,10 @@
 
 Steps (one Spark job each, all distributed):
 
-1. Check every data line; write malformed lines with file name, line number,
-   reason and text to ``quarantine`` and the typed valid triples to ``triples``.
-   The written triples cut the lineage that both groupings share.
+1. Check every data line once and write the result partitioned by status:
+   ``lines/status=valid`` holds the typed ratings, ``lines/status=quarantine``
+   the malformed lines with file name, line number, reason and text. The
+   written table cuts the lineage that both groupings share.
 2. Save the fitted transform (the column mapping) and the output schema.
 3. Group the triples into rows per user and per title (one exchange each) and
    write each orientation to ``rows/<orientation>`` (Parquet).
@@ -48,14 +49,21 @@ def prepare_ratings(
     """Run the whole preparation; returns where everything was written."""
     out = PreparedRatings(out_dir)
     checked = checked_lines(lines, RATINGS_LAYOUT)
-    checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line").write.parquet(
-        out.path("quarantine")
-    )
-    typed = checked.where(F.col("reason").isNull()).select(*typed_values(field_columns(RATINGS_LAYOUT), RATINGS_LAYOUT))
-    typed.select(
+    ok = F.col("reason").isNull()
+    # One parse of every line, written once: typed values for valid lines,
+    # reason and text for malformed ones, partitioned by status.
+    checked.select(
+        "file_name",
+        "line_no",
+        F.when(ok, F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
+        *[F.when(ok, v).alias(name) for v, name in zip(typed_values(field_columns(RATINGS_LAYOUT), RATINGS_LAYOUT), RATINGS_LAYOUT.names)],
+        "reason",
+        F.when(~ok, F.col("line")).alias("line"),
+    ).write.partitionBy("status").parquet(out.path("lines"))
+    checked_table = spark.read.parquet(out.path("lines"))
+    triples = checked_table.where(F.col("status") == "valid").select(
         F.col(user_col).alias("keys"), F.col(item_col).alias("indices"), F.col(rating_col).cast("float").alias("values")
-    ).write.parquet(out.path("triples"))
-    triples = spark.read.parquet(out.path("triples"))
+    )
     transform = {"keys": user_col, "indices": item_col, "values": rating_col, "dropped": ["timestamp"]}
     _write_text(spark, out.path("transform"), json.dumps(transform, sort_keys=True))
     for orientation in ORIENTATIONS:
@@ -68,6 +76,13 @@ def prepare_ratings(
     return out
 
 
+def quarantine(spark: SparkSession, prepared: PreparedRatings) -> DataFrame:
+    """The malformed lines set aside by the preparation."""
+    return spark.read.parquet(prepared.path("lines")).where(F.col("status") == "quarantine").select(
+        "file_name", "line_no", "reason", "line"
+    )
+
+
 def prepared_rows(spark: SparkSession, prepared: PreparedRatings) -> DataFrame:
     """Both orientations, tagged, from the written Parquet rows."""
     parts = [

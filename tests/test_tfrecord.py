@@ -182,3 +182,15 @@ def test_corrupted_length_is_caught_before_reading(scratch):
     data[7] = 0x7F  # a length near 2^63, made up for the test
     with pytest.raises(RecordError, match="length"):
         list(iter_record_batches(io.BytesIO(bytes(data))))
+
+
+def test_preparation_quarantine_matches_validation(spark, sf001):
+    import tempfile
+
+    from harrow.plans.ratings_preparation import prepare_ratings, quarantine
+
+    lines = spark.read.parquet(sf001 + "/rating_lines.parquet")
+    prepared = prepare_ratings(spark, lines, tempfile.mkdtemp() + "/p")
+    got = quarantine(spark, prepared)
+    want = invalid_lines(lines)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
