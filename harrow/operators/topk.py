@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harrow.plans.shipping import ship_package
+from harrow.sources.tables import spread
 
 # Largest item block broadcast to the scoring tasks, in bytes of float64 vectors.
 BLOCK_BYTES = 256 * 1024 * 1024
@@ -105,7 +106,7 @@ def top_k_by_dot_product(
     item_table = items.select(F.col(item_id).cast("bigint").alias("id"), F.col(features).alias("f"))
     size = item_table.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("f")).alias("w")).collect()[0]
     n_items, width = int(size["n"]), int(size["w"] or 0)
-    user_table = users.select(F.col(user_id).cast("bigint").alias("id"), F.col(features).alias("f"))
+    user_table = spread(users.select(F.col(user_id).cast("bigint").alias("id"), F.col(features).alias("f")))
     if n_items == 0:
         return spark.createDataFrame([], RESULT_SCHEMA)
     n_blocks = max(1, math.ceil(n_items * (width * 8 + 8) / BLOCK_BYTES))
@@ -245,7 +246,7 @@ def approximate_top_k(
     np.maximum.at(radii, cluster_of, np.linalg.norm(vecs - centroids[cluster_of], axis=1))
     probe = max(1, math.ceil(probe_fraction * centroids.shape[0]))
     shared = spark.sparkContext.broadcast((ids, vecs, cluster_of, centroids, radii))
-    user_table = users.select(F.col(user_id).cast("bigint").alias("id"), F.col(features).alias("f"))
+    user_table = spread(users.select(F.col(user_id).cast("bigint").alias("id"), F.col(features).alias("f")))
 
     def run(batches):
         i_ids, i_vecs, i_cluster, cents, rads = shared.value
