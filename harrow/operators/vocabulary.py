@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from harrow.functions.columns import is_token
 from harrow.operators.indexing import index_rows
+from harrow.plans.workspace import checkpoint_root
 
 # Above this many distinct tokens in total, numbering switches from one window
 # task per column to a distributed sort with partition offsets.
@@ -48,11 +49,15 @@ def token_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fit_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, token, count, vocab_id) for every token of every listed column.
 
-    The counts come from one partially aggregated exchange. Numbering uses a
-    window per column while the total vocabulary is small (its size is checked
-    first); larger vocabularies are numbered by a distributed sort.
+    The counts come from one partially aggregated exchange and are written to
+    the checkpoint folder. Numbering uses a window per column while the total
+    vocabulary is small (its size is checked first); larger vocabularies are
+    numbered by a distributed sort.
     """
-    counts = token_counts(df, columns).cache()
+    # The count table (one row per distinct token) is written once: it is both
+    # sized and numbered, and nothing stays cached afterwards.
+    checkpoint_root(df.sparkSession)
+    counts = token_counts(df, columns).checkpoint(eager=True)
     total = counts.count()
     order = [F.col("column_name"), F.col("count").desc(), F.col("token").desc()]
     if total <= WINDOW_RANK_LIMIT:
