@@ -60,19 +60,6 @@ def numeric_statistics(df: DataFrame, columns: Sequence[str]) -> dict[str, Colum
     }
 
 
-def statistics_frame(spark, stats: dict[str, ColumnStats]) -> DataFrame:
-    """Saved statistics back as a table, one row per column."""
-    rows = [
-        (s.column_name, s.n_values, s.n_missing, s.min, s.max, s.mean, s.stddev_pop)
-        for s in stats.values()
-    ]
-    return spark.createDataFrame(
-        rows,
-        "column_name string, n_values bigint, n_missing bigint, min double, max double, "
-        "mean double, stddev_pop double",
-    )
-
-
 def _lit(v: float | None) -> Column:
     return F.lit(v).cast("double")
 

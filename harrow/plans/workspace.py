@@ -8,7 +8,6 @@ when nothing is configured.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,12 +44,3 @@ def join_path(base: str, *parts: str) -> str:
     for p in parts:
         out = f"{out}/{p.strip('/')}"
     return out
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.fspath(path)
