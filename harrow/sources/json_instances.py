@@ -3,10 +3,13 @@
 Each line is one JSON object decoded with the training schema minus the label.
 Missing keys and JSON nulls give null; unknown keys are ignored; key order does
 not matter; escaped and raw non-ASCII text decode alike. Whole numbers written
-as ``12.0`` are accepted for 64-bit integer columns. A line that is not an
-object, or a value of the wrong type, fails the job (``FAILFAST``).
+as ``12.0`` are accepted for 64-bit integer columns. A line that is not a JSON
+object, or a value of the wrong JSON type (a number for a string column, text
+for a number column, a fraction for an integer column), fails the job.
 
-Decoding is ``from_json`` inside the scan stage: no Python, no exchange.
+Each line is parsed once into a VARIANT; every field's JSON type is checked
+with ``schema_of_variant`` and its value extracted with ``variant_get``. All of
+it is built-in Spark expressions in the scan stage: no Python, no exchange.
 """
 
 from __future__ import annotations
@@ -18,29 +21,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-# Integral columns are read as decimals so that 12.0 is accepted and then checked.
-WIDE_DECIMAL = T.DecimalType(38, 6)
+FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
+NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+# Integral columns are read through a wide decimal so that 12.0 is accepted and then checked.
+WIDE_DECIMAL = "decimal(38,6)"
 
 
 def instance_schema(training_schema: T.StructType, label_col: str | None) -> T.StructType:
     return T.StructType([f for f in training_schema.fields if f.name != label_col])
 
 
-def _parse_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField(f.name, WIDE_DECIMAL if isinstance(f.dataType, INTEGRAL) else f.dataType, True)
-            for f in schema.fields
-        ]
-    )
+def _path(name: str) -> str:
+    return "$['" + name.replace("'", "\\'") + "']"
 
 
-def _to_integral(x: Column, name: str, dtype: T.DataType) -> Column:
-    return (
-        F.when(x.isNull(), F.lit(None).cast(dtype))
-        .when(x == F.floor(x), x.cast(dtype))
-        .otherwise(F.raise_error(F.concat(F.lit(f"non-integral value for {name}: "), x.cast("string"))))
-    )
+def _field(v: Column, f: T.StructField) -> tuple[Column, Column]:
+    """(value, type problem or null) of one field of the parsed object."""
+    raw = F.variant_get(v, _path(f.name), "variant")
+    present = raw.isNotNull() & ~F.is_variant_null(raw)
+    kind = F.schema_of_variant(raw)
+    if isinstance(f.dataType, T.StringType):
+        ok = kind == "STRING"
+        value = F.variant_get(raw, "$", "string")
+    elif isinstance(f.dataType, INTEGRAL):
+        number = F.variant_get(raw, "$", WIDE_DECIMAL)
+        ok = kind.rlike(NUMBER_KINDS) & (number == F.floor(number))
+        value = number.cast(f.dataType)
+    elif isinstance(f.dataType, FRACTIONAL):
+        ok = kind.rlike(NUMBER_KINDS)
+        value = F.variant_get(raw, "$", f.dataType.simpleString())
+    elif isinstance(f.dataType, T.BooleanType):
+        ok = kind == "BOOLEAN"
+        value = F.variant_get(raw, "$", "boolean")
+    else:
+        raise ValueError(f"unsupported instance column type {f.dataType}")
+    problem = F.when(present & ~ok, F.concat(F.lit(f"{f.name}: "), kind))
+    return F.when(present & ok, value).cast(f.dataType), problem
 
 
 def decode_json_lines(
@@ -49,18 +65,25 @@ def decode_json_lines(
     line_col: str = "line",
     keep: Sequence[str] = ("file_name", "line_no"),
 ) -> DataFrame:
-    """``keep`` columns followed by the typed fields of ``schema`` decoded from ``line_col``."""
-    parsed = F.from_json(F.col(line_col), _parse_schema(schema), {"mode": "FAILFAST"})
-    obj = lines.select(*[F.col(c) for c in keep], parsed.alias("__obj"))
-    checked = F.when(
-        F.col("__obj").isNull(), F.raise_error(F.lit("a line is not a JSON object"))
-    ).otherwise(F.col("__obj"))
-    obj = obj.select(*[F.col(c) for c in keep], checked.alias("__obj"))
-    fields = []
-    for f in schema.fields:
-        x = F.col(f"__obj.{f.name}")
-        if isinstance(f.dataType, INTEGRAL):
-            fields.append(_to_integral(x, f.name, f.dataType).alias(f.name))
-        else:
-            fields.append(x.cast(f.dataType).alias(f.name))
-    return obj.select(*[F.col(c) for c in keep], *fields)
+    """``keep`` columns followed by the typed fields of ``schema`` decoded from ``line_col``.
+
+    The parsed VARIANT is its own column; the values and the first type problem
+    come out of one generator over it, so each line is parsed and checked once,
+    and the failing filter reads only the problem column and cannot be pushed
+    below the parse.
+    """
+    with_variant = lines.select(*[F.col(c) for c in keep], F.parse_json(F.col(line_col)).alias("__v"))
+    v = F.col("__v")
+    decoded = [_field(v, f) for f in schema.fields]
+    not_object = F.when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not a JSON object"))
+    first_problem = F.coalesce(not_object, *[p for _, p in decoded])
+    row = F.struct(
+        *[F.col(c).alias(c) for c in keep],
+        *[value.alias(f.name) for (value, _), f in zip(decoded, schema.fields)],
+        first_problem.alias("__problem"),
+    )
+    parsed = with_variant.select(F.inline(F.array(row)))
+    guard = F.when(
+        F.col("__problem").isNotNull(), F.raise_error(F.concat(F.lit("bad JSON instance: "), F.col("__problem")))
+    ).otherwise(F.lit(True))
+    return parsed.where(guard).drop("__problem")

@@ -92,3 +92,22 @@ def test_odd_tables(spark, data_root):
     odd = data_root + "/odd"
     assert_same(fj.automatic_feature_transform(spark, odd), duck(odd), fj.AUTOMATIC_FEATURE_TRANSFORM_SQL)
     assert_same(fj.json_instance_scan(spark, odd), duck(odd), fj.JSON_INSTANCE_SCAN_SQL)
+
+
+def test_json_decoding_rejects_wrong_types(spark):
+    from pyspark.sql import types as T
+
+    from harrow.sources.json_instances import decode_json_lines
+
+    schema = T.StructType(
+        [T.StructField("id", T.LongType()), T.StructField("s", T.StringType()), T.StructField("d", T.DoubleType())]
+    )
+    good = ['{"d": 5, "id": 12.0, "s": "caf\\u00e9", "extra": 1}', '{"id": null}', "{}"]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(good)], "file_name string, line_no long, line string")
+    rows = sorted(decode_json_lines(df, schema).collect(), key=lambda r: r.line_no)
+    assert (rows[0].id, rows[0].s, rows[0].d) == (12, "café", 5.0)
+    assert all(r.id is None and r.s is None for r in rows[1:])
+    for bad in ["5", "[1, 2]", '{"id": "12"}', '{"id": 12.5}', '{"s": 5}', '{"d": "1.5"}', "not json"]:
+        one = spark.createDataFrame([("f", 1, bad)], "file_name string, line_no long, line string")
+        with pytest.raises(Exception):
+            decode_json_lines(one, schema).collect()
