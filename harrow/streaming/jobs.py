@@ -7,8 +7,9 @@ reuses the batch operators on the stream, writes through an exactly-once sink
 de-duplicate), and keeps its progress in a checkpoint folder, so a stopped job
 restarts where it left off without losing or repeating a line.
 
-Each ``start_*`` function returns the running ``StreamingQuery``; ``run_*``
-helpers process everything available and stop (``availableNow``).
+Each ``start_*`` function starts the query with an ``availableNow`` trigger
+(process everything that has landed, then stop) and returns it; ``run_to_end``
+waits for it and re-raises its error.
 """
 
 from __future__ import annotations
@@ -90,7 +91,10 @@ def start_sparse_rows(
     The state store holds each user's (title, rating) list; after every batch
     the rows of the users that changed are appended to ``out`` under their batch
     id. No watermark is set, so late rows are always applied. ``current_rows``
-    reads the latest version of every user.
+    reads the latest version of every user and ``compact_rows`` snapshots it.
+    The state grows with the number of users; for large state, configure the
+    RocksDB state store provider
+    (``spark.sql.streaming.stateStore.providerClass``).
     """
     ratings = _reader(spark, landing, ratings_schema, max_files_per_batch)
     triples = interaction_projection(ratings)
