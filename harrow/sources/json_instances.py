@@ -35,11 +35,9 @@ def _path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 
 
-def _field(v: Column, f: T.StructField) -> tuple[Column, Column]:
-    """(value, type problem or null) of one field of the parsed object."""
-    raw = F.variant_get(v, _path(f.name), "variant")
-    present = raw.isNotNull() & ~F.is_variant_null(raw)
-    kind = F.schema_of_variant(raw)
+def _field(raw: Column, kind: Column, f: T.StructField) -> tuple[Column, Column]:
+    """(value, type problem or null) of one field, from its sub-variant ``raw`` and JSON type ``kind``."""
+    present = raw.isNotNull() & (kind != "VOID")
     if isinstance(f.dataType, T.StringType):
         ok = kind == "STRING"
         value = F.variant_get(raw, "$", "string")
@@ -67,23 +65,36 @@ def decode_json_lines(
 ) -> DataFrame:
     """``keep`` columns followed by the typed fields of ``schema`` decoded from ``line_col``.
 
-    The parsed VARIANT is its own column; the values and the first type problem
-    come out of one generator over it, so each line is parsed and checked once,
-    and the failing filter reads only the problem column and cannot be pushed
-    below the parse.
+    The values and the first type problem come out of one generator, so the
+    failing filter reads only the problem column and cannot be pushed below the
+    parse.
     """
-    with_variant = lines.select(*[F.col(c) for c in keep], F.parse_json(F.col(line_col)).alias("__v"))
-    v = F.col("__v")
-    decoded = [_field(v, f) for f in schema.fields]
-    not_object = F.when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not a JSON object"))
+    keep_cols = [F.col(c) for c in keep]
+    # Each stage's expensive expressions become columns that the next stage
+    # reads several times; the optimizer keeps such stages apart, so every line
+    # is parsed once and every field is looked up and typed once.
+    parsed = lines.select(*keep_cols, F.parse_json(F.col(line_col)).alias("__v"))
+    fields = parsed.select(
+        *keep_cols,
+        F.schema_of_variant("__v").alias("__root"),
+        *[F.variant_get("__v", _path(f.name), "variant").alias(f"__r{i}") for i, f in enumerate(schema.fields)],
+    )
+    typed = fields.select(
+        *keep_cols,
+        "__root",
+        *[F.col(f"__r{i}") for i in range(len(schema.fields))],
+        *[F.schema_of_variant(f"__r{i}").alias(f"__k{i}") for i in range(len(schema.fields))],
+    )
+    decoded = [_field(F.col(f"__r{i}"), F.col(f"__k{i}"), f) for i, f in enumerate(schema.fields)]
+    not_object = F.when(~F.col("__root").startswith("OBJECT"), F.lit("not a JSON object"))
     first_problem = F.coalesce(not_object, *[p for _, p in decoded])
     row = F.struct(
         *[F.col(c).alias(c) for c in keep],
         *[value.alias(f.name) for (value, _), f in zip(decoded, schema.fields)],
         first_problem.alias("__problem"),
     )
-    parsed = with_variant.select(F.inline(F.array(row)))
+    out = typed.select(F.inline(F.array(row)))
     guard = F.when(
         F.col("__problem").isNotNull(), F.raise_error(F.concat(F.lit("bad JSON instance: "), F.col("__problem")))
     ).otherwise(F.lit(True))
-    return parsed.where(guard).drop("__problem")
+    return out.where(guard).drop("__problem")
