@@ -28,7 +28,7 @@ from harrow.operators.scaling import (
     zscore_column,
 )
 from harrow.operators.vocabulary import apply_vocabulary, fit_vocabulary, vocabulary_sizes
-from harrow.plans.workspace import checkpoint_root, join_path
+from harrow.plans.workspace import join_path
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -59,8 +59,9 @@ class FeatureTransform(Estimator):
         passthrough = [c for c in (self.key_col, self.label_col) if c]
         strings, numerics = split_columns(dataset.schema, passthrough)
         sums = sum_columns(dataset, numerics, self.count_col)
-        checkpoint_root(dataset.sparkSession)
-        vocab = fit_vocabulary(dataset, strings).checkpoint(eager=True) if strings else None
+        # The token counts are checkpointed inside fit_vocabulary; numbering them
+        # again for each use is deterministic and cheap.
+        vocab = fit_vocabulary(dataset, strings) if strings else None
         sizes = vocabulary_sizes(vocab) if vocab is not None else {}
         stats = numeric_statistics(dataset, numerics) if numerics else {}
         return FittedFeatureTransform(
