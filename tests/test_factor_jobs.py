@@ -11,6 +11,7 @@ from tests.oracle import assert_same, duck
 
 
 def test_top_k_small_case_dot_not_cosine(spark):
+    # Factor vectors made up for the test: item 1 wins on dot product, not on cosine.
     users = spark.createDataFrame([(1, [1.0, 0.0])], "id long, features array<float>")
     items = spark.createDataFrame(
         [(0, [1.0, 0.0]), (1, [2.0, 5.0]), (2, [1.0, 1.0]), (3, [-1.0, 0.0])], "id long, features array<float>"

@@ -8,6 +8,7 @@ from tests.oracle import assert_same, duck
 
 
 def small_features(spark):
+    # Feature rows made up for the test.
     return spark.createDataFrame(
         [
             Row(id=1, y=1.0, color="a", amount_sum=10, transactions=2, flat=5),
@@ -102,6 +103,7 @@ def test_json_decoding_rejects_wrong_types(spark):
     schema = T.StructType(
         [T.StructField("id", T.LongType()), T.StructField("s", T.StringType()), T.StructField("d", T.DoubleType())]
     )
+    # JSON instances made up for the test, including values of the wrong type.
     good = ['{"d": 5, "id": 12.0, "s": "caf\\u00e9", "extra": 1}', '{"id": null}', "{}"]
     df = spark.createDataFrame([("f", i, line) for i, line in enumerate(good)], "file_name string, line_no long, line string")
     rows = sorted(decode_json_lines(df, schema).collect(), key=lambda r: r.line_no)

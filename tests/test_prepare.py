@@ -12,6 +12,7 @@ def test_key_by_keeps_the_key_in_the_row(spark):
 
 
 def test_features_and_label(spark):
+    # Rows made up for the test.
     df = spark.createDataFrame([(1, "a", 2.0)], "id long, s string, y double")
     r = features_and_label(df, "y").collect()[0]
     assert r.label == 2.0 and r.features.s == "a" and "y" not in r.features.asDict()

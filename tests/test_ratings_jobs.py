@@ -13,7 +13,7 @@ from tests.oracle import assert_same, duck
 
 
 def small_ratings(spark):
-    # userId 16777217 cannot be held exactly by float32.
+    # Ratings made up for the test; userId 16777217 cannot be held exactly by float32.
     return spark.createDataFrame(
         [
             Row(userId=1, movieId=20, rating=3.5, timestamp=100),
