@@ -76,7 +76,7 @@ def vocabulary_apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring instances with each string feature replaced by its training vocabulary id."""
     train = accounts(spark, data_dir)
     strings, _ = feature_columns(train)
-    vocab = fit_vocabulary(train, strings).checkpoint(eager=True)
+    vocab = fit_vocabulary(train, strings)
     applied = apply_vocabulary(decoded_instances(spark, data_dir), vocab, strings)
     return applied.select("file_name", "line_no", KEY, *strings)
 
