@@ -127,3 +127,9 @@ def test_untyped_scan_oracle(spark, sf001):
 
 def test_layout_names():
     assert RATINGS_LAYOUT.names == ("userId", "movieId", "rating", "timestamp")
+
+
+def test_validation_oracle(spark, data_root):
+    for sf in ("sf0.01", "sf0.1", "odd"):
+        d = f"{data_root}/{sf}"
+        assert_same(cj.ratings_csv_validation(spark, d), duck(d), cj.RATINGS_CSV_VALIDATION_SQL)
