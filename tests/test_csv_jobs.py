@@ -133,3 +133,9 @@ def test_validation_oracle(spark, data_root):
     for sf in ("sf0.01", "sf0.1", "odd"):
         d = f"{data_root}/{sf}"
         assert_same(cj.ratings_csv_validation(spark, d), duck(d), cj.RATINGS_CSV_VALIDATION_SQL)
+
+
+def test_schema_inference_oracle(spark, data_root):
+    for sf in ("sf0.01", "sf0.1", "odd"):
+        d = f"{data_root}/{sf}"
+        assert_same(cj.schema_inference(spark, d), duck(d), cj.SCHEMA_INFERENCE_SQL)
