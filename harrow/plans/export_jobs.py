@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from harrow.operators.sparse_rows import INDICES_FOR_KEYS, interaction_projection, sparse_rows
+from harrow.plans.csv_jobs import VALID_RATING_LINES_CTE
 from harrow.plans.ratings_preparation import SPARSE_ROW_SCHEMA, prepare_ratings, prepared_rows
 from harrow.plans.workspace import join_path, new_work_dir
 from harrow.sources.tables import read_table
@@ -43,3 +44,13 @@ SELECT [userId] AS keys,
        list(rating ORDER BY movieId, rating) AS "values"
 FROM ratings GROUP BY userId
 """
+
+RATINGS_PREPARATION_SQL = f"""WITH {VALID_RATING_LINES_CTE}
+SELECT 'indices_for_keys' AS orientation, [userId] AS keys,
+       list(movieId ORDER BY movieId, rating) AS indices, list(rating ORDER BY movieId, rating) AS "values"
+FROM valid GROUP BY userId
+UNION ALL
+SELECT 'keys_for_indices' AS orientation, [movieId] AS keys,
+       list(userId ORDER BY userId, rating) AS indices, list(rating ORDER BY userId, rating) AS "values"
+FROM valid GROUP BY movieId
+"""

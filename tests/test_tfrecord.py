@@ -194,3 +194,9 @@ def test_preparation_quarantine_matches_validation(spark, sf001):
     got = quarantine(spark, prepared)
     want = invalid_lines(lines)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_ratings_preparation_oracle(spark, data_root):
+    for sf in ("sf0.01", "odd"):
+        d = f"{data_root}/{sf}"
+        assert_same(ej.ratings_preparation(spark, d), duck(d), ej.RATINGS_PREPARATION_SQL)
