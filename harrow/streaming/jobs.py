@@ -121,21 +121,46 @@ def start_sparse_rows(
     )
 
 
-def current_rows(spark: SparkSession, out: str) -> DataFrame:
-    """The latest row of every user (a replayed batch writes identical rows, so any copy serves)."""
-    log = spark.read.option("basePath", out).parquet(join_path(out, "batch_id=*"))
+def _latest(versions: DataFrame) -> DataFrame:
     w = Window.partitionBy("keys").orderBy(F.col("batch_id").desc())
-    return log.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").select("keys", "indices", "values", "nnz")
+    return versions.withColumn("__rn", F.row_number().over(w)).where("__rn = 1")
+
+
+def current_rows(spark: SparkSession, out: str, snapshot: str | None = None) -> DataFrame:
+    """The latest row of every user (a replayed batch writes identical rows, so any copy serves).
+
+    With a ``snapshot`` written by ``compact_rows``, only the batches after the
+    one it covers are read from the log.
+    """
+    log = spark.read.option("basePath", out).parquet(join_path(out, "batch_id=*"))
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        covered = base.agg(F.max("batch_id")).collect()[0][0]
+        if covered is not None:
+            log = log.where(F.col("batch_id") > F.lit(covered))
+        log = base.select("keys", "indices", "values", "nnz", "batch_id").unionByName(
+            log.select("keys", "indices", "values", "nnz", "batch_id")
+        )
+    return _latest(log).select("keys", "indices", "values", "nnz")
 
 
-def compact_rows(spark: SparkSession, out: str, snapshot: str) -> DataFrame:
-    """Write the latest row of every user to ``snapshot`` (a new folder) and read it back.
+def compact_rows(spark: SparkSession, out: str, snapshot: str, previous: str | None = None) -> DataFrame:
+    """Write the latest row of every user, with the batch it came from, to ``snapshot`` (a new folder).
 
-    The per-batch log only grows; a periodic snapshot gives readers one row per
-    user without scanning every earlier version. The log itself is left as is.
+    The per-batch log only grows; a snapshot lets readers skip every batch it
+    covers (``current_rows(..., snapshot=...)``). A previous snapshot can seed
+    the new one. The log itself is left as is.
     """
-    current_rows(spark, out).write.parquet(snapshot)
-    return spark.read.parquet(snapshot)
+    log = spark.read.option("basePath", out).parquet(join_path(out, "batch_id=*"))
+    versions = log.select("keys", "indices", "values", "nnz", "batch_id")
+    if previous is not None:
+        base = spark.read.parquet(previous)
+        covered = base.agg(F.max("batch_id")).collect()[0][0]
+        if covered is not None:
+            versions = versions.where(F.col("batch_id") > F.lit(covered))
+        versions = base.select("keys", "indices", "values", "nnz", "batch_id").unionByName(versions)
+    _latest(versions).drop("__rn").write.parquet(snapshot)
+    return spark.read.parquet(snapshot).select("keys", "indices", "values", "nnz")
 
 
 # -- feature transform and scoring on arriving instances -----------------------------------------
