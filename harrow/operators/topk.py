@@ -232,7 +232,8 @@ def approximate_top_k(
         return top_k_by_dot_product(users, items, k, user_id, item_id, features)
     vectors = item_table.select("id", "f", array_to_vector(F.transform("f", lambda x: x.cast("double"))).alias("a"))
     lists = n_lists or max(1, int(round(math.sqrt(n_items))))
-    model = KMeans(k=min(lists, n_items), seed=seed, featuresCol="a", predictionCol="c", maxIter=20).fit(vectors)
+    kmeans = KMeans(k=min(lists, n_items), seed=seed, featuresCol="a", predictionCol="c", maxIter=10, initSteps=2)
+    model = kmeans.fit(vectors)
     # The item table passed the size check above, so it can be collected for the broadcast.
     rows = sorted(model.transform(vectors).select("id", "f", "c").collect(), key=lambda r: r["id"])
     ids = np.array([r["id"] for r in rows], dtype=np.int64)
