@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harrow.llm.components import connected_components
-from harrow.llm.text_arrays import LOWER, NOT_SPACE, find_words, pieces
+from harrow.llm.text_arrays import LOWER, NOT_SPACE, find_words, pieces, spaced
 from harrow.plans.shipping import ship_package
 from harrow.plans.workspace import checkpoint_root
 from harrow.sources.tables import read_table
@@ -30,22 +30,12 @@ TASK_FINGERPRINTS = 100_000
 PAIRS_AT_ONCE = 1 << 16
 
 
-def _spaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """All words with one space after each, and where each starts (one more entry marks the end)."""
-    lengths = ends - starts
-    at = np.concatenate([[0], np.cumsum(lengths + 1)])
-    out = np.full(at[-1], 0x20, np.uint8)
-    source = np.arange(lengths.sum()) + np.repeat(starts - np.concatenate([[0], np.cumsum(lengths)])[:-1], lengths)
-    out[source + np.repeat(at[:-1] - starts, lengths)] = data[source]
-    return out.tobytes(), at
-
-
 def fingerprints(column: pa.Array, shingle_words: int, seed: int = 42) -> np.ndarray:
     """The SimHash of every text: unsigned 64-bit, zero where there is no word."""
     out = []
     for piece in pieces(column):
         words = find_words(piece, NOT_SPACE)
-        text, at = _spaced(LOWER[piece.data], words.starts, words.ends)
+        text, at = spaced(LOWER[piece.data], words.starts, words.ends)
         counts = np.diff(words.rows)
         shingles = np.where(counts > 0, np.maximum(1, counts - shingle_words + 1), 0)
         rows = np.repeat(np.arange(len(counts)), shingles)

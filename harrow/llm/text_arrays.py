@@ -133,3 +133,13 @@ def chain(keys: np.ndarray, length: int) -> np.ndarray:
             power = mix(power[:n] * np.uint64(_INVERSE) + power[size:]) if n > 0 else power[:0]
             size *= 2
     return out
+
+
+def spaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """All words with one space after each, and where each starts (one more entry marks the end)."""
+    lengths = ends - starts
+    at = np.concatenate([[0], np.cumsum(lengths + 1)])
+    out = np.full(at[-1], 0x20, np.uint8)
+    source = np.arange(lengths.sum()) + np.repeat(starts - np.concatenate([[0], np.cumsum(lengths)])[:-1], lengths)
+    out[source + np.repeat(at[:-1] - starts, lengths)] = data[source]
+    return out.tobytes(), at
