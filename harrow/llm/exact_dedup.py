@@ -82,7 +82,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     digests = rows.mapInArrow(_digests, "doc_id long, n_points long, sha binary")
     bundles = max(1, math.ceil(rows.count() / BUNDLE_ROWS))
     bundled = digests.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), F.lit(bundles)).cast("int"))
-    replies = share(bundled, lambda t: np.unique(_fingerprints(t)), bundles)
+    replies = share(bundled, bundles, lambda table: np.unique(_fingerprints(table)))
     marked = with_answers(bundled, replies, _mark, "doc_id long, n_points long, sha binary, shared boolean")
     checkpoint_root(spark)
     marked = marked.select("doc_id", "sha", "shared").checkpoint()

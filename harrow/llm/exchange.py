@@ -14,7 +14,7 @@ shuffle again when the answers arrive.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A bundle is sized for the memory of one task; an owner takes about as many fingerprints as this many bundles have.
+BUNDLES_PER_OWNER = 4
+
 SENT = "bundle int, owner int, n long, low_bytes int, keys binary"
 ANSWERED = "bundle int, owner int, n long, earlier binary, later binary"
 
@@ -106,11 +109,6 @@ def answer(sent: pa.Table) -> pa.Table:
     )
 
 
-def answers(sent: DataFrame) -> DataFrame:
-    """Merge the blocks of each owner and answer every bundle."""
-    return sent.groupBy("owner").applyInArrow(answer, ANSWERED)
-
-
 def read_answers(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The flags (earlier, later) of one bundle's keys, in the order of the sorted keys."""
     rows = sorted(table.select(["owner", "n", "earlier", "later"]).to_pylist(), key=lambda r: r["owner"])
@@ -120,6 +118,11 @@ def read_answers(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return join("earlier"), join("later")
 
 
+def ordered(table: pa.Table) -> pa.Table:
+    """Rows by id, those without one last; rows of equal ids by text."""
+    return table.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
 def by_id_range(docs: DataFrame, id_col: str, text_col: str, bundle_bytes: int) -> tuple[DataFrame, int]:
     """Add ``bundle``: ranges of ids with about ``bundle_bytes`` of text each, numbered in order.
 
@@ -142,23 +145,29 @@ def by_id_range(docs: DataFrame, id_col: str, text_col: str, bundle_bytes: int)
 
 def share(
     bundled: DataFrame,
-    keys_of: Callable[[pa.Table], np.ndarray],
-    owners: int,
+    bundles: int,
+    keys_of: Callable[..., np.ndarray],
+    replies: DataFrame | None = None,
 ) -> DataFrame:
-    """Answers for the keys that ``keys_of`` gets from the rows of each bundle."""
+    """Answers for the sorted distinct keys that ``keys_of`` gets from the rows of each bundle.
+
+    With ``replies``, answers to earlier questions, ``keys_of`` also gets those of the bundle.
+    """
+    owners = math.ceil(bundles / BUNDLES_PER_OWNER)
 
-    def send(table: pa.Table) -> pa.Table:
-        keys = keys_of(table)
+    def send(table: pa.Table, *earlier: pa.Table) -> pa.Table:
+        keys = keys_of(table, *earlier)
         return pa.Table.from_batches([blocks(table["bundle"][0].as_py(), keys, owners)])
 
-    return answers(bundled.groupBy("bundle").applyInArrow(send, SENT))
+    if replies is None:
+        sent = bundled.groupBy("bundle").applyInArrow(send, SENT)
+    else:
+        sent = with_answers(bundled, replies, lambda table, earlier: send(table, earlier), SENT)
+    return sent.groupBy("owner").applyInArrow(answer, ANSWERED)
 
 
 def with_answers(
-    bundled: DataFrame,
-    replies: Iterable[DataFrame] | DataFrame,
-    use: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    bundled: DataFrame, replies: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Bring each bundle's rows and answers together and apply ``use`` to both tables."""
     return bundled.groupBy("bundle").cogroup(replies.groupBy("bundle")).applyInArrow(use, schema)

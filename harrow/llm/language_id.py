@@ -10,6 +10,7 @@ language than any text that the models were calibrated on is rejected.
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from harrow.llm.text_arrays import LOWER, byte_sums, chain, find_words, mix, pieces, range_hashes
-from harrow.llm.word_index import WordIndex, row_sums
+from harrow.llm.word_index import WordIndex, for_worker, row_sums
 from harrow.plans.shipping import ship_package
 from harrow.sources.tables import read_table
 
@@ -211,8 +212,10 @@ def fit(
     model = Model(languages, grams, contexts, usual, limits)
     shared = spark.sparkContext.broadcast(model)
 
+    key = uuid.uuid4().hex
+
     def measure(batches):
-        score = Scorer(shared.value)
+        score = for_worker(key, lambda: Scorer(shared.value))
         for batch in batches:
             entropy, size, letter = score(batch.column("text"))
             own = np.array([languages.index(x) if x in languages else 0 for x in batch.column("lang").to_pylist()], int)
@@ -253,9 +256,10 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame
     shared = spark.sparkContext.broadcast(model)
     added = {"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()}
     kept = docs.drop(*added)
+    key = uuid.uuid4().hex
 
     def predict(batches):
-        score = Scorer(shared.value)
+        score = for_worker(key, lambda: Scorer(shared.value))
         names = np.array([*model_languages, "und"], object)
         for batch in batches:
             entropy, size, letter = score(batch.column(text_col))

@@ -15,6 +15,7 @@ library.
 from __future__ import annotations
 
 import os
+import uuid
 from typing import NamedTuple
 
 import numpy as np
@@ -24,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from harrow.llm.text_arrays import Piece, byte_sums, mix, pieces, range_hashes
-from harrow.llm.word_index import Ragged, WordIndex
+from harrow.llm.word_index import Ragged, WordIndex, for_worker
 from harrow.plans.shipping import ship_package
 from harrow.sources.tables import read_table
 
 SPACE = "▁"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 BASE = 0x9E3779B97F4A7C15
 NEVER = np.int64(1 << 40)
 
@@ -255,9 +256,10 @@ def encode(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFr
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
     kept = docs.drop("piece_ids")
+    key = uuid.uuid4().hex
 
     def run(batches):
-        encoder = Encoder(shared.value)
+        encoder = for_worker(key, lambda: Encoder(shared.value))
         for batch in batches:
             done = 0
             for ids, at in encoder(batch.column(text_col)):

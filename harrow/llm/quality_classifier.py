@@ -12,6 +12,7 @@ distinct word then adds one number, so scoring is a lookup and an average.
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from harrow.llm.text_arrays import NOT_SPACE, byte_sums, chain, find_words, mix, pieces, range_hashes
-from harrow.llm.word_index import Ragged, WordIndex, row_sums
+from harrow.llm.word_index import Ragged, WordIndex, for_worker, row_sums
 from harrow.plans.shipping import ship_package
 from harrow.sources.tables import read_table
 
@@ -133,6 +134,34 @@ def fit(labelled: DataFrame, sample_rows: int = 6000) -> Classifier:
     return train(pa.array(sample["text"], pa.string()), sample["label"].to_numpy(np.int64))
 
 
+class _Scores:
+    """The log-odds of the good class for whole texts."""
+
+    def __init__(self, model: Classifier):
+        self.model = model
+        self.index = WordIndex(self._learn)
+
+    def _learn(self, words: list[bytes], fresh: bool) -> None:
+        if fresh:
+            self.sums = np.zeros((0, 2))
+        if words:
+            buckets, counts = word_features(words)
+            cuts = np.concatenate([[0], np.cumsum(counts)])
+            new = np.column_stack([row_sums(self.model.weights[buckets], cuts), counts])
+            self.sums = np.concatenate([self.sums, new])
+
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        total = [np.zeros((0, 2))]
+        for piece in pieces(texts):
+            words = find_words(piece, NOT_SPACE)
+            hashes = range_hashes(byte_sums(piece.data), words.starts, words.ends)
+            numbers = self.index.find(piece.data, words.starts, words.ends, hashes)
+            again = repeats(numbers, words.rows)[:, None] * REPEATED_COUNT
+            total.append(row_sums(self.sums[numbers], words.rows) + again * [self.model.weights[REPEATED], 1])
+        total = np.concatenate(total)
+        return total[:, 0] / np.maximum(total[:, 1], 1) + self.model.bias
+
+
 def score_quality(docs: DataFrame, model: Classifier, text_col: str = "text") -> DataFrame:
     """Add ``score``, the chance of the good class, to every row.
 
@@ -144,30 +173,12 @@ def score_quality(docs: DataFrame, model: Classifier, text_col: str = "text") ->
     shared = spark.sparkContext.broadcast(model)
     kept = docs.drop("score")
 
+    key = uuid.uuid4().hex
+
     def predict(batches):
-        weights, bias = shared.value
-        sums = np.zeros((0, 2))
-
-        def learn(words, fresh):
-            nonlocal sums
-            if fresh:
-                sums = np.zeros((0, 2))
-            if words:
-                buckets, counts = word_features(words)
-                cuts = np.concatenate([[0], np.cumsum(counts)])
-                sums = np.concatenate([sums, np.column_stack([row_sums(weights[buckets], cuts), counts])])
-
-        index = WordIndex(learn)
+        scores = for_worker(key, lambda: _Scores(shared.value))
         for batch in batches:
-            found = [np.zeros((0, 2))]
-            for piece in pieces(batch.column(text_col)):
-                words = find_words(piece, NOT_SPACE)
-                hashes = range_hashes(byte_sums(piece.data), words.starts, words.ends)
-                numbers = index.find(piece.data, words.starts, words.ends, hashes)
-                again = repeats(numbers, words.rows)[:, None] * REPEATED_COUNT
-                found.append(row_sums(sums[numbers], words.rows) + again * [weights[REPEATED], 1])
-            total = np.concatenate(found)
-            odds = total[:, 0] / np.maximum(total[:, 1], 1) + bias
+            odds = scores(batch.column(text_col))
             score = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, "score"])
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 _RANDOM = np.random.default_rng(20240601)
 _BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -116,6 +116,23 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts])
 
 
+def window_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every ``width`` consecutive bytes, as ``range_hashes`` gives it."""
+    if len(sums) <= width:
+        return np.zeros(0, np.uint64)
+    return mix((sums[width:] - sums[:-width]) * _power_tables(len(sums))[1][: len(sums) - width])
+
+
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` consecutive values."""
+    size = 1
+    while 2 * size <= width:
+        values = np.minimum(values[:-size], values[size:])
+        size *= 2
+    rest = width - size
+    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
+
+
 def chain(keys: np.ndarray, length: int) -> np.ndarray:
     """Hashes of every run of ``length`` consecutive keys (by doubling), one for each start."""
     done, out, power, size = 0, None, keys, 1

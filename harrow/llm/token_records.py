@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harrow.llm.text_arrays import NOT_SPACE, Piece, byte_sums, pieces, range_hashes
-from harrow.llm.word_index import Ragged, WordIndex
+from harrow.llm.word_index import Ragged, WordIndex, for_worker
 from harrow.plans.shipping import ship_package
 from harrow.plans.workspace import join_path, new_work_dir
 from harrow.sources.tables import read_table
@@ -77,10 +78,12 @@ class Encoder:
         if fresh:
             self.ids = Ragged(np.uint32)
         if units:
-            found = self.tokenizer.encode_batch_fast([u.decode("utf-8") for u in units], add_special_tokens=False)
-            found = [e.ids for e in found]
+            found = []
+            for first in range(0, len(units), 5000):
+                part = [u.decode("utf-8") for u in units[first : first + 5000]]
+                found += [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids.append(np.fromiter((i for ids in found for i in ids), np.uint32, lengths.sum()), lengths)
+            self.ids.append(np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum()), lengths)
 
     def __call__(self, texts: pa.Array):
         """The ids of each text in turn."""
@@ -117,32 +120,31 @@ def write_records(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast(file.read())
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    run = uuid.uuid4().hex
 
     def write(batches):
-        encode = Encoder(shared.value)
+        encode = for_worker(run, lambda: Encoder(shared.value))
         kind = np.dtype("<u2") if max(encode.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else np.dtype("<u4")
-        records, index, at, n_tokens = [], [], 0, 0
+        index, at, n_tokens, path = [], 0, 0, None
         for batch in batches:
-            part = batch.column("part")[0].as_py() if len(batch) else 0
+            if path is None and len(batch):
+                part = batch.column("part")[0].as_py()
+                path = join_path(folder, f"tokens-{part:06d}-{uuid.uuid4().hex}.bin")
+                filesystem, local = _open(path)
+                filesystem.create_dir(os.path.dirname(local), recursive=True)
+                out = filesystem.open_output_stream(local)
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                 payload = np.append(ids, end_id).astype(kind).tobytes()
                 size = len(payload).to_bytes(4, "little")
-                record = b"".join(
-                    (size, masked_crc(size).to_bytes(4, "little"), payload, masked_crc(payload).to_bytes(4, "little"))
-                )
-                index.append((doc_id or 0, at, len(ids) + 1, doc_id is not None))
-                records.append(record)
-                at += len(record)
+                for field in (size, masked_crc(size).to_bytes(4, "little"), payload, masked_crc(payload).to_bytes(4, "little")):
+                    out.write(field)
+                index.append(np.array([(doc_id or 0, at, len(ids) + 1, doc_id is not None)], INDEX).tobytes())
+                at += len(payload) + 12
                 n_tokens += len(ids) + 1
-        if records:
-            path = join_path(folder, f"tokens-{part:06d}-{uuid.uuid4().hex}.bin")
-            filesystem, local = _open(path)
-            filesystem.create_dir(os.path.dirname(local), recursive=True)
-            with filesystem.open_output_stream(local) as out:
-                for record in records:
-                    out.write(record)
+        if path is not None:
+            out.close()
             with filesystem.open_output_stream(local + ".idx") as out:
-                out.write(np.array(index, INDEX).tobytes())
+                out.write(b"".join(index))
             yield pa.RecordBatch.from_pylist(
                 [{"path": path, "part": part, "n_tokens": n_tokens, "id_bytes": kind.itemsize}],
                 pa.schema([("path", pa.string()), ("part", pa.int32()), ("n_tokens", pa.int64()), ("id_bytes", pa.int32())]),

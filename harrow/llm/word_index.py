@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
+from typing import Any
 
 import numpy as np
+import pyarrow as pa
 
-LIMIT = 1 << 20
+LIMIT = 1 << 19
+
+_current: dict[str, Any] = {}
+
+
+def for_worker(key: str, make: Callable[[], Any]) -> Any:
+    """The object that ``make`` returns, kept for later tasks of the same Python worker.
+
+    A worker holds one at a time: another ``key`` frees the last one's memory.
+    """
+    if key not in _current:
+        _current.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        _current[key] = make()
+    return _current[key]
 
 
 class WordIndex:
