@@ -29,7 +29,7 @@ from harrow.llm.word_index import row_sums
 from harrow.plans.shipping import ship_package
 from harrow.sources.tables import read_table
 
-BUNDLE_BYTES = 3 << 20
+BUNDLE_BYTES = 2 << 20
 SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
 
