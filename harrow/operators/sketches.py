@@ -1,7 +1,6 @@
 """Approximate counting for sizing sparse matrices, one-hot widths and vocabularies.
 
-``approximate_distinct`` is HyperLogLog with a fine-bucket linear count for
-small cardinalities, written as grouped aggregates (see its docstring).
+``approximate_distinct`` counts distinct values with HyperLogLog sketches.
 
 ``frequent_tokens`` finds heavy hitters with a bounded count error using
 mergeable Misra–Gries summaries (Misra and Gries, 1982; Agarwal et al.,
@@ -30,64 +29,29 @@ from harrow.plans.shipping import ship_package
 SUMMARY_SCHEMA = "column_name string, token string, count bigint, decrement bigint, n bigint"
 
 
-FINE_BITS = 25  # buckets for linear counting of small cardinalities
-HLL_BITS = 16  # registers for the HyperLogLog estimate of large ones
-LINEAR_LIMIT = (1 << FINE_BITS) // 16  # occupied fine buckets below which linear counting is used
-
-
-def _bit_length(x: Column) -> Column:
-    """Number of significant bits of a non-negative long (0 for 0), exact despite float log2."""
-    k = F.floor(F.log2(x.cast("double"))).cast("int")
-    power = F.call_function("shiftleft", F.lit(1).cast("bigint"), k)
-    return F.when(x == 0, F.lit(0)).when(power > x, k).otherwise(k + 1)
+SKETCH_BITS = 16  # 2^16 registers: a standard error of about 0.4%
 
 
 def approximate_distinct(df: DataFrame, named: Sequence[tuple[str, Column]]) -> DataFrame:
     """(name, approx_distinct) for each named expression; nulls are not counted.
 
-    HyperLogLog (Flajolet et al., 2007) with the small-range refinement of
-    HyperLogLog++ (Heule et al., 2013), written as grouped aggregates so it runs
-    in generated code with partial aggregation. Each value is hashed to 64 bits
-    (xxhash64). Stage 1 keeps, per name and top-25-bit bucket, the largest rank
-    (leading zeros + 1) of the remaining bits; stage 2 folds those into 2^16
-    registers. Below 2^21 occupied buckets the estimate is linear counting over
-    the 2^25 buckets (near exact); above, the HyperLogLog estimate with 2^16
-    registers (standard error about 0.4%). Shuffles are bounded by 2^25 rows per
-    name however large the input. A name with no values reports 0.
+    One aggregate keeps a HyperLogLog sketch for each expression. A name with no
+    values reports 0.
     """
-    low_bits = 64 - FINE_BITS
-    pairs = F.array(
+    sketches = df.agg(
         *[
-            F.struct(F.lit(name).alias("name"), F.when(expr.isNotNull(), F.xxhash64(expr)).alias("h"))
-            for name, expr in named
+            F.hll_sketch_agg(F.when(expr.isNotNull(), F.xxhash64(expr)), F.lit(SKETCH_BITS)).alias(f"s{k}")
+            for k, (_, expr) in enumerate(named)
         ]
     )
-    hashed = df.select(F.inline(pairs)).where(F.col("h").isNotNull())
-    rest = F.col("h").bitwiseAND(F.lit((1 << low_bits) - 1))
-    fine = hashed.groupBy(
-        "name", F.shiftrightunsigned("h", low_bits).alias("bucket")
-    ).agg(F.max(F.lit(low_bits + 1) - _bit_length(rest)).alias("rank"))
-    spill = FINE_BITS - HLL_BITS
-    top = F.col("bucket").bitwiseAND(F.lit((1 << spill) - 1))
-    register_rank = F.when(top != 0, F.lit(spill + 1) - _bit_length(top)).otherwise(F.lit(spill) + F.col("rank"))
-    registers = fine.groupBy("name", F.shiftright("bucket", spill).alias("register")).agg(
-        F.max(register_rank).alias("rank"), F.count(F.lit(1)).alias("buckets")
-    )
-    m, big_m = float(1 << HLL_BITS), float(1 << FINE_BITS)
-    alpha = 0.7213 / (1 + 1.079 / m)
-    per_name = registers.groupBy("name").agg(
-        F.sum("buckets").alias("occupied"),
-        F.count(F.lit(1)).alias("used"),
-        F.sum(F.pow(F.lit(2.0), -F.col("rank"))).alias("z"),
-    )
-    linear = F.lit(big_m) * F.log(F.lit(big_m) / (F.lit(big_m) - F.col("occupied")))
-    hll = F.lit(alpha * m * m) / (F.col("z") + (F.lit(m) - F.col("used")))
-    estimate = F.when(F.col("occupied") < LINEAR_LIMIT, linear).otherwise(hll)
-    counted = per_name.select("name", F.round(estimate).cast("bigint").alias("approx_distinct"))
-    names = df.sparkSession.createDataFrame([(n,) for n, _ in named], "name string")
-    return names.join(F.broadcast(counted), "name", "left").select(
-        "name", F.coalesce("approx_distinct", F.lit(0).cast("bigint")).alias("approx_distinct")
-    )
+    estimates = [
+        F.struct(
+            F.lit(name).alias("name"),
+            F.coalesce(F.hll_sketch_estimate(f"s{k}"), F.lit(0).cast("bigint")).alias("approx_distinct"),
+        )
+        for k, (name, _) in enumerate(named)
+    ]
+    return sketches.select(F.inline(F.array(*estimates)))
 
 
 def _reduce(counts: pd.Series, k: int) -> tuple[pd.Series, int]:

@@ -24,7 +24,7 @@ INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 # Integral columns are read through a wide decimal so that 12.0 is accepted and then checked.
-WIDE_DECIMAL = "decimal(38,6)"
+WIDE_DECIMAL = "decimal(38,18)"
 
 
 def instance_schema(training_schema: T.StructType, label_col: str | None) -> T.StructType:

@@ -2,9 +2,12 @@ import csv
 import re
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from harrow.functions.csv_fields import field, fits_long, raw_fields
 from harrow.plans import csv_jobs as cj
-from harrow.sources.delimited import RATINGS_LAYOUT, invalid_lines, typed_scan, valid_rows
+from harrow.sources.delimited import RATINGS_LAYOUT, invalid_lines, read_csv_with_defaults, typed_scan, valid_rows
 from tests.oracle import assert_same, duck
 
 DECIMAL = re.compile(r"-?[0-9]+(\.[0-9]+)?")
@@ -139,3 +142,19 @@ def test_schema_inference_oracle(spark, data_root):
     for sf in ("sf0.01", "sf0.1", "odd"):
         d = f"{data_root}/{sf}"
         assert_same(cj.schema_inference(spark, d), duck(d), cj.SCHEMA_INFERENCE_SQL)
+
+
+def test_long_quoted_fields_and_large_ids_are_quarantined(spark):
+    # Made-up lines: a million characters in quotes, and an id of twenty digits.
+    lines = [(1, '"' + 'a""' * 333_333 + '",2,3.0,4'), (2, "99999999999999999999,2,3.0,4"), (3, '"1",2,3.0,4')]
+    df = spark.createDataFrame([("f.csv", n + 1, text) for n, text in lines], "file_name string, line_no long, line string")
+    found = df.select(F.length(field(raw_fields("line"), 0)).alias("n"), fits_long(field(raw_fields("line"), 0)).alias("ok"))
+    assert [tuple(r) for r in found.collect()] == [(666_666, False), (20, False), (1, True)]
+
+
+def test_header_names_decide_the_columns(spark, scratch):
+    with open(f"{scratch}/t.csv", "w", encoding="utf-8") as file:
+        file.write("b,a\n1,NA\n")
+    schema = T.StructType().add("a", "long").add("b", "long")
+    row = read_csv_with_defaults(spark, f"{scratch}/t.csv", schema, missing="NA", multi_line=False).first()
+    assert tuple(row) == (0, 1)
