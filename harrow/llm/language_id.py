@@ -173,11 +173,12 @@ def _word_counts(batches):
 
 
 def fit(
-    labelled: DataFrame, per_language: int = 1500, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+    labelled: DataFrame, per_language: int = 1000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> Model:
     """Learn the language models from rows with a text and a language.
 
-    At most ``per_language`` texts of each language are used, those whose ids have
+    At most ``per_language`` texts of each language are used (up to 1000, every task first
+    drops what can't be among them), those whose ids have
     the smallest hashes; a fifth of them set the limits for rejection. The words of
     this bounded sample are counted by Spark and the counts come to the driver. Without
     such rows the model knows no language and rejects only texts without a letter.
