@@ -121,16 +121,18 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 5, rate: float = 0.
     return Classifier((vectors @ (outputs[1] - outputs[0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def fit(labelled: DataFrame, sample_rows: int = 6000) -> Classifier:
-    """Train on rows (``id``, ``text``, ``label`` 0 or 1), at most ``sample_rows`` of them.
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> Classifier:
+    """Train on the texts of ``docs`` (``id``, ``text``) that ``labels`` (``id``, ``label`` 0 or 1) covers.
 
-    The rows whose ids have the smallest hashes are used; they come to the driver.
-    Null texts and labels are left out.
+    At most ``sample_rows`` labels are used, those whose ids have the smallest hashes; of
+    several labels for an id, the highest. They are chosen before the texts are read,
+    so only the sample's texts move, to the driver. Null ids, texts and labels are left out.
     """
-    ship_package(labelled.sparkSession)
-    rows = labelled.where("text is not null and label in (0, 1) and id is not null")
-    chosen = rows.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample_rows)
-    sample = rows.join(F.broadcast(chosen), "id").select("id", "text", "label").toPandas().sort_values(["id", "label", "text"])
+    ship_package(docs.sparkSession)
+    known = labels.where("label in (0, 1) and id is not null").groupBy("id").agg(F.max("label").alias("label"))
+    chosen = known.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
+    sample = docs.select("id", "text").where("text is not null").join(F.broadcast(chosen), "id")
+    sample = sample.toPandas().sort_values(["id", "text"])
     return train(pa.array(sample["text"], pa.string()), sample["label"].to_numpy(np.int64))
 
 
@@ -193,8 +195,8 @@ def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
-    learned = labels.where(~held_out).dropna()
-    model = fit(docs.join(learned, "doc_id").withColumnRenamed("doc_id", "id"))
+    rename = {"doc_id": "id"}
+    model = fit(docs.withColumnsRenamed(rename), labels.where(~held_out).withColumnsRenamed(rename))
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
