@@ -8,8 +8,11 @@ original ids. Every ratings row counts, repeats included.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,9 @@ from harrow.plans.workspace import checkpoint_root
 # Id maps up to this many rows are broadcast into the ratings join.
 BROADCAST_ID_MAP_ROWS = 5_000_000
 INT32_MAX = 2**31 - 1
+# Ratings a block of users or titles holds on average; few data are cut into LEAST_BLOCKS.
+RATINGS_PER_BLOCK = 5_000_000
+LEAST_BLOCKS = 10
 
 
 @dataclass
@@ -63,7 +69,10 @@ def fit_factors(
     if max(n_users, n_items) > INT32_MAX:
         raise ValueError("more distinct ids than ALS can index")
     indexed = _attach(_attach(triples, users, "u_id", "u", n_users), items, "i_id", "i", n_items)
+    blocks = max(LEAST_BLOCKS, math.ceil(triples.count() / RATINGS_PER_BLOCK))
     als = ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         maxIter=max_iter,
         regParam=reg_param,
@@ -86,6 +95,47 @@ def fit_factors(
     return Factors(users=user_vectors, items=item_vectors, rank=rank)
 
 
+def fold_in_users(
+    ratings: DataFrame,
+    item_vectors: DataFrame,
+    reg_param: float = 0.1,
+    user_col: str = "userId",
+    item_col: str = "movieId",
+    rating_col: str = "rating",
+) -> DataFrame:
+    """Vectors (id, features) for users from their ratings and given item vectors, without retraining.
+
+    A user's vector minimises the squared error over the user's ratings plus ``reg_param``
+    times its squared length. Spark sums the normal equations of every user, so a
+    user with many ratings is a partial sum in many tasks; each task then solves one small
+    system for each user. Ratings of items without a vector count for nothing.
+    """
+    width = item_vectors.agg(F.max(F.size("features"))).first()[0] or 0
+    above = [(i, j) for i in range(width) for j in range(i, width)]
+    rated = ratings.where(F.col(rating_col).isNotNull()).groupBy(
+        F.col(user_col).cast("bigint").alias("user"), F.col(item_col).cast("bigint").alias("item")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(rating_col).cast("double")).alias("total"))
+    known = item_vectors.select(F.col("id").alias("item"), F.col("features").cast("array<double>").alias("f"))
+    f = F.col("f")
+    sums = [F.sum(F.col("n") * f[i] * f[j]) for i, j in above] + [F.sum(F.col("total") * f[i]) for i in range(width)]
+    equations = rated.join(known, "item").groupBy("user").agg(F.array(*sums).alias("sums"))
+
+    def solve(batches):
+        rows, columns = np.array(above, np.int64).reshape(-1, 2).T
+        for batch in batches:
+            sums = batch.column("sums").flatten().to_numpy().reshape(batch.num_rows, -1)
+            left = np.zeros((batch.num_rows, width, width))
+            left[:, rows, columns] = left[:, columns, rows] = sums[:, : len(above)]
+            left += reg_param * np.eye(width)
+            vectors = np.linalg.solve(left, sums[:, len(above) :, None])[:, :, 0]
+            features = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), width).cast(pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("user"), features], ["id", "features"])
+
+    if not width:
+        return ratings.sparkSession.createDataFrame([], "id long, features array<double>")
+    return equations.mapInArrow(solve, "id long, features array<double>")
+
+
 def score_ratings(
     ratings: DataFrame,
     user_vectors: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harrow.operators.sparse_rows import INDICES_FOR_KEYS, interaction_projection, sparse_rows
 from harrow.plans.csv_jobs import VALID_RATING_LINES_CTE
-from harrow.plans.ratings_preparation import SPARSE_ROW_SCHEMA, prepare_ratings, prepared_rows
+from harrow.plans.ratings_preparation import SPARSE_ROW_SCHEMA, prepare_ratings, prepared_rows, quarantine
 from harrow.plans.workspace import join_path, new_work_dir
 from harrow.sources.tables import read_table
 from harrow.sources.text_shards import read_json_lines, write_json_lines
@@ -38,6 +38,12 @@ def ratings_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_rows(spark, prepared)
 
 
+def ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the ratings preparation set aside, each with its reason, from the table it wrote."""
+    prepared = prepare_ratings(spark, read_table(spark, data_dir, "rating_lines"), new_work_dir(spark, "ratings_quarantine"))
+    return quarantine(spark, prepared)
+
+
 SPARSE_ROWS_EXPORT_SQL = """
 SELECT [userId] AS keys,
        list(movieId ORDER BY movieId, rating) AS indices,

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrow.models.factorization import Factors, fit_factors, rmse_summary, score_ratings
+from harrow.models.factorization import Factors, fit_factors, fold_in_users, rmse_summary, score_ratings
 from harrow.operators.split import train_eval
 from harrow.operators.topk import top_k_by_dot_product
 from harrow.plans.workspace import join_path, new_work_dir
@@ -82,6 +84,63 @@ def recommender_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def new_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten titles for every user who has ratings but no saved factors, from the saved title factors."""
+    items = read_table(spark, data_dir, "item_factors")
+    known = read_table(spark, data_dir, "user_factors").select(F.col("id").alias("userId"))
+    new = read_table(spark, data_dir, "ratings").join(known, "userId", "left_anti")
+    return top_k_by_dot_product(fold_in_users(new, items), items, TOP_K)
+
+
+LIKED_RATING = 4.0
+
+
+def recommendation_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each user's ten titles match those the user rated highly, and how well the most rated ones do.
+
+    One row: the number of users with factors and a liked title, and means over them.
+    """
+    ratings = read_table(spark, data_dir, "ratings")
+    titles = read_table(spark, data_dir, "item_factors").select(F.col("id").alias("movieId"))
+    users = read_table(spark, data_dir, "user_factors").select(F.col("id").alias("userId"))
+    times_rated = ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("n"))
+    popular = (
+        titles.join(times_rated, "movieId", "left")
+        .orderBy(F.coalesce("n", F.lit(0)).desc(), "movieId")
+        .limit(TOP_K)
+        .select("movieId", F.lit(1).alias("popular"))
+    )
+    liked = (
+        ratings.where(F.col("rating") >= LIKED_RATING)
+        .select("userId", "movieId")
+        .distinct()
+        .join(titles, "movieId", "left_semi")
+        .join(users, "userId", "left_semi")
+    )
+    listed = top_k_job(spark, data_dir).select(F.col("user_id").alias("userId"), F.col("item_id").alias("movieId"), "rank")
+    gain = [1 / math.log2(rank + 1) for rank in range(1, TOP_K + 1)]
+    best = F.array(*[F.lit(sum(gain[:n])) for n in range(1, TOP_K + 1)])
+    per_user = (
+        liked.join(listed, ["userId", "movieId"], "left")
+        .join(F.broadcast(popular), "movieId", "left")
+        .groupBy("userId")
+        .agg(
+            F.count(F.lit(1)).alias("likes"),
+            F.count("rank").alias("hits"),
+            F.coalesce(F.sum(1 / F.log2(F.col("rank") + 1)), F.lit(0.0)).alias("gain"),
+            F.count("popular").alias("popular_hits"),
+        )
+    )
+    return per_user.agg(
+        F.count(F.lit(1)).alias("users"),
+        F.avg((F.col("hits") > 0).cast("double")).alias("hit_rate"),
+        F.avg(F.col("hits") / TOP_K).alias("precision"),
+        F.avg(F.col("hits") / F.col("likes")).alias("recall"),
+        F.avg(F.col("gain") / F.element_at(best, F.least(F.lit(TOP_K), F.col("likes")).cast("int"))).alias("ndcg"),
+        F.avg(F.col("popular_hits") / F.col("likes")).alias("popular_recall"),
+    )
+
+
 FACTOR_RATING_RMSE_SQL = """
 WITH s AS (
   SELECT CAST(r.rating AS DOUBLE) AS label,
@@ -107,6 +166,22 @@ SELECT user_id, CAST(rk AS INTEGER) AS rank, item_id, score FROM (
 WHERE rk <= 10
 """
 
+RECOMMENDATION_RANKING_QUALITY_SQL = f"""
+WITH top AS ({TOP_K_BY_DOT_PRODUCT_SQL}),
+popular AS (SELECT i.id FROM item_factors i LEFT JOIN ratings r ON r.movieId = i.id
+            GROUP BY i.id ORDER BY count(r.movieId) DESC, i.id LIMIT 10),
+liked AS (SELECT DISTINCT userId, movieId FROM ratings WHERE rating >= 4
+          AND movieId IN (SELECT id FROM item_factors) AND userId IN (SELECT id FROM user_factors)),
+per_user AS (
+  SELECT userId, count(*) AS likes, count(t.rank) AS hits, coalesce(sum(1 / log2(t.rank + 1)), 0) AS gain,
+         count(*) FILTER (movieId IN (SELECT id FROM popular)) AS popular_hits
+  FROM liked LEFT JOIN top t ON t.user_id = userId AND t.item_id = movieId GROUP BY userId)
+SELECT count(*) AS users, avg((hits > 0)::INT) AS hit_rate, avg(hits / 10) AS precision, avg(hits / likes) AS recall,
+       avg(gain / list_sum(list_transform(range(1, least(10, likes) + 1), lambda k: 1 / log2(k + 1)))) AS ndcg,
+       avg(popular_hits / likes) AS popular_recall
+FROM per_user
+"""
+
 # The held-out part of recommender_holdout_rmse: row counts and the baseline are exact.
 HOLDOUT_COUNTS_SQL = """
 WITH s AS (

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harrow.functions.columns import is_token, valid_number
 from harrow.operators.feature_transform import (
     FeatureTransform,
     FittedFeatureTransform,
@@ -28,7 +29,7 @@ from harrow.operators.scaling import (
     zscore_column,
 )
 from harrow.operators.split import EVAL, TRAIN, train_eval, with_split
-from harrow.operators.vocabulary import apply_vocabulary, fit_vocabulary
+from harrow.operators.vocabulary import UNKNOWN_ID, apply_vocabulary, fit_vocabulary
 from harrow.operators.wide_deep import assemble
 from harrow.plans.workspace import join_path, new_work_dir
 from harrow.sources.json_instances import decode_json_lines, instance_schema
@@ -188,6 +189,42 @@ def transform_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_saved_transform(spark, path, evaluation)
 
 
+def feature_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the scoring instances have moved from the training table, one row per feature.
+
+    ``unseen`` is the share of present values outside the vocabulary or the training range.
+    """
+    table = accounts(spark, data_dir)
+    instances = decoded_instances(spark, data_dir)
+    model = FeatureTransform(KEY, LABEL).fit(table)
+    strings, numerics = model.string_cols, model.numeric_cols
+    share = lambda condition: F.avg(condition.cast("double"))
+    present = {c: F.coalesce(is_token(c), F.lit(False)) for c in strings} | {c: valid_number(c).isNotNull() for c in numerics}
+    in_training = table.agg(*[share(~present[c]).alias(c) for c in strings + numerics]).first()
+
+    flagged = instances.select(*strings, *numerics, *[present[c].alias(f"{c}__present") for c in strings + numerics])
+    coded = apply_vocabulary(flagged, model.vocabulary, strings, model.vocab_sizes)
+    rows = []
+    for c in strings + numerics:
+        here = F.col(f"{c}__present")
+        if c in strings:
+            unseen, mean_z = F.col(c) == UNKNOWN_ID, F.lit(None).cast("double")
+        else:
+            s, x = model.stats[c], valid_number(c)
+            unseen = F.lit(True) if s.min is None else (x < F.lit(s.min)) | (x > F.lit(s.max))
+            mean_z = F.avg(zscore_column(c, s))
+        rows.append(
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.lit(in_training[c]).cast("double").alias("train_missing"),
+                share(~here).alias("instance_missing"),
+                share(F.when(here, unseen)).alias("unseen"),
+                mean_z.alias("mean_z"),
+            )
+        )
+    return coded.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 # -- SQL restatements for DuckDB -------------------------------------------------------------------
 
 STRINGS = ["segment", "country", "channel", "currency", "campaign"]
@@ -353,3 +390,20 @@ FROM t CROSS JOIN sizes"""
 
 
 WIDE_DEEP_ASSEMBLY_SQL = _wide_deep_sql()
+
+
+def _skew_sql() -> str:
+    string = """SELECT '{c}' AS column_name, (SELECT avg((NOT coalesce({t}, false))::INT) FROM account_features) AS train_missing,
+       avg((NOT coalesce({t}, false))::INT) AS instance_missing,
+       avg(CASE WHEN {t} THEN ({c} NOT IN (SELECT token FROM vocab WHERE column_name = '{c}'))::INT END) AS unseen,
+       CAST(NULL AS DOUBLE) AS mean_z FROM inst"""
+    number = """SELECT '{c}', (SELECT avg(({v} IS NULL)::INT) FROM account_features), avg(({v} IS NULL)::INT),
+       avg(({v} < lo_{c} OR {v} > hi_{c})::INT), avg({z}) FROM inst CROSS JOIN stats"""
+    parts = [string.format(c=c, t=_token_sql(c)) for c in STRINGS]
+    parts += [number.format(c=c, v=_valid_sql(c), z=_z_sql(c, "inst")) for c in NUMERICS]
+    return f"WITH {_vocab_cte('account_features')}, {_stats_cte('account_features')}, inst AS ({_instances_sql()})\n" + (
+        "\nUNION ALL\n".join(parts)
+    )
+
+
+FEATURE_SKEW_REPORT_SQL = _skew_sql()

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyarrow import fs as pafs
 from pyspark.sql import SparkSession
 
 
@@ -44,3 +45,25 @@ def join_path(base: str, *parts: str) -> str:
     for p in parts:
         out = f"{out}/{p.strip('/')}"
     return out
+
+
+def file_system(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it."""
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path.removeprefix("file:")
+
+
+def finished(folder: str, name: str, marker: str) -> list[str]:
+    """Folders ``name`` or ``name-...`` in ``folder`` that hold the file ``marker``, sorted by name."""
+    fs, root = file_system(folder)
+    found = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
+    names = sorted(f.base_name for f in found if f.base_name == name or f.base_name.startswith(f"{name}-"))
+    return [join_path(folder, n) for n in names if fs.get_file_info(f"{root.rstrip('/')}/{n}/{marker}").is_file]
+
+
+def beside(path: str) -> str:
+    """``path``, or a new name beside it when a stopped run has left something there."""
+    fs, inner = file_system(path)
+    taken = fs.get_file_info(inner).type != pafs.FileType.NotFound
+    return f"{path}-{uuid.uuid4().hex[:12]}" if taken else path

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from harrow.functions.csv_fields import field, fits_long, raw_fields
 from harrow.plans import csv_jobs as cj
+from harrow.plans.ratings_preparation import prepare_ratings, prepared_rows, quarantine
 from harrow.sources.delimited import RATINGS_LAYOUT, invalid_lines, read_csv_with_defaults, typed_scan, valid_rows
 from tests.oracle import assert_same, duck
 
@@ -158,3 +159,14 @@ def test_header_names_decide_the_columns(spark, scratch):
     schema = T.StructType().add("a", "long").add("b", "long")
     row = read_csv_with_defaults(spark, f"{scratch}/t.csv", schema, missing="NA", multi_line=False).first()
     assert tuple(row) == (0, 1)
+
+
+def test_preparation_quarantines_what_it_leaves_out(spark, scratch):
+    # Made-up lines: a long quoted field, an id beyond 64 bits, and a timestamp beyond 64 bits.
+    texts = ["userId,movieId,rating,timestamp", '"' + "a" * 1_000_000 + '",2,3.0,4', "99999999999999999999,2,3.0,4\r", "1,2,3.0," + "9" * 30, "1,2,,4"]
+    lines = spark.createDataFrame([("f.csv", n + 1, t) for n, t in enumerate(texts)], "file_name string, line_no long, line string")
+    prepared = prepare_ratings(spark, lines, scratch + "/out")
+    aside = {r.line_no: (r.reason, r.line) for r in quarantine(spark, prepared).collect()}
+    assert aside == {2: ("bad_id", texts[1]), 3: ("bad_id", texts[2][:-1]), 5: ("empty_field", texts[4])}
+    rows = prepared_rows(spark, prepared).orderBy("orientation").collect()
+    assert [(r["keys"], r["indices"], r["values"]) for r in rows] == [([1], [2], [3.0]), ([2], [1], [3.0])]

@@ -3,7 +3,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from harrow.models.factorization import fit_factors, rmse_summary, score_ratings
+from harrow.models.factorization import fit_factors, fold_in_users, rmse_summary, score_ratings
 from harrow.operators import topk
 from harrow.operators.topk import top_k_by_dot_product
 from harrow.plans import factor_jobs as fa
@@ -72,3 +72,32 @@ def test_recommender_training_shape(spark, sf001):
     per_user = out.groupBy("userId").agg(F.count("*").alias("n"), F.max("rank").alias("m")).collect()
     n_users = spark.read.parquet(sf001 + "/ratings.parquet").select("userId").distinct().count()
     assert len(per_user) == n_users and all(r.n == 10 and r.m == 10 for r in per_user)
+
+
+def test_ranking_quality_matches_duckdb(spark, data_root):
+    for sf in ("sf0.001", "odd"):
+        d = f"{data_root}/{sf}"
+        assert_same(fa.recommendation_ranking_quality(spark, d), duck(d), fa.RECOMMENDATION_RANKING_QUALITY_SQL, digits=9)
+
+
+def test_folded_in_vectors_solve_the_least_squares_problem(spark, sf0001):
+    ratings = spark.read.parquet(sf0001 + "/ratings.parquet").select("userId", "movieId", "rating")
+    items = spark.read.parquet(sf0001 + "/item_factors.parquet")
+    vectors = {r.id: np.array(r.features, float) for r in items.collect()}
+    rows = {}
+    for r in ratings.collect():
+        if r.movieId in vectors:
+            rows.setdefault(r.userId, []).append((vectors[r.movieId], r.rating))
+    got = {r.id: r.features for r in fold_in_users(ratings, items).collect()}
+    assert got.keys() == rows.keys()
+    for user, rated in rows.items():
+        v, y = np.array([a for a, _ in rated]), np.array([b for _, b in rated])
+        # Ridge regression as plain least squares with one more row for each dimension.
+        v, y = np.vstack([v, np.sqrt(0.1) * np.eye(v.shape[1])]), np.append(y, np.zeros(v.shape[1]))
+        assert np.allclose(got[user], np.linalg.lstsq(v, y, rcond=None)[0], atol=1e-8)
+
+
+def test_new_users_get_ten_titles(spark, sf0001):
+    got = fa.new_user_recommendations(spark, sf0001).groupBy("user_id").agg(F.count("*").alias("n")).collect()
+    known = {r.id for r in spark.read.parquet(sf0001 + "/user_factors.parquet").select("id").collect()}
+    assert all(r.n == 10 and r.user_id not in known for r in got)

@@ -113,3 +113,9 @@ def test_json_decoding_rejects_wrong_types(spark):
         one = spark.createDataFrame([("f", 1, bad)], "file_name string, line_no long, line string")
         with pytest.raises(Exception):
             decode_json_lines(one, schema).collect()
+
+
+def test_skew_report_matches_duckdb(spark, data_root):
+    for sf in ("sf0.001", "odd"):
+        d = f"{data_root}/{sf}"
+        assert_same(fj.feature_skew_report(spark, d), duck(d), fj.FEATURE_SKEW_REPORT_SQL)
