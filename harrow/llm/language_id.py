@@ -33,6 +33,9 @@ EVIDENCE_CHARACTERS = 200
 #: Natural-log units a character above the usual that are never a reason to reject a text.
 LEAST_LIMIT = 1.0
 
+#: How many times the sample of a language is ranked to choose it, however many rows the language has.
+RANKED_SURPLUS = 2
+
 #: Flags of ASCII letters and all non-ASCII bytes.
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -177,8 +180,7 @@ def fit(
 ) -> Model:
     """Learn the language models from rows with a text and a language.
 
-    At most ``per_language`` texts of each language are used (up to 1000, every task first
-    drops what can't be among them), those whose ids have
+    At most ``per_language`` texts of each language are used, those whose ids have
     the smallest hashes; a fifth of them set the limits for rejection. The words of
     this bounded sample are counted by Spark and the counts come to the driver. Without
     such rows the model knows no language and rejects only texts without a letter.
@@ -188,8 +190,13 @@ def fit(
     rows = labelled.select(
         F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).where("text is not null and lang is not null")
+    ids = rows.select("id", "lang")
+    sizes = ids.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    # Hashes are spread evenly, so the smallest ones lie in the lowest part of their range. Only that part is ranked.
+    height = F.xxhash64("id") / F.lit(2.0**64) + 0.5
+    low = ids.join(F.broadcast(sizes), "lang").where(height * F.col("size") <= RANKED_SURPLUS * per_language)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = rows.select("id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    chosen = low.select("id", "lang", F.row_number().over(order).alias("rank")).where(F.col("rank") <= per_language)
     sample = rows.join(F.broadcast(chosen), ["id", "lang"])
     counted = (
         sample.where("rank % 5 != 0")
