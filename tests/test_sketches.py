@@ -70,17 +70,13 @@ def test_approximate_top_k_recall(spark, data_root):
         assert per_user.where(f"n != {min(10, n_items)} or d != n or m != n").count() == 0
         w = approx.alias("a").join(approx.alias("b"), ["user_id"]).where("a.rank < b.rank and a.score < b.score")
         assert w.count() == 0
-        kth = exact.where("rank = 10").select("user_id", F.col("score").alias("kth"))
         hits = (
             exact.alias("e").join(approx.alias("a"), ["user_id", "item_id"], "left")
-            .join(kth, "user_id")
             .groupBy("user_id")
             .agg(F.avg(F.when(F.col("a.rank").isNotNull(), 1.0).otherwise(0.0)).alias("recall"))
         )
-        # Items tied with the k-th exact score count as equivalent.
-        ties = approx.join(kth, "user_id").where(F.abs(F.col("score") - F.col("kth")) <= 1e-12).groupBy("user_id").count()
         stats = hits.agg(F.avg("recall").alias("mean"), F.min("recall").alias("low")).collect()[0]
         assert stats["mean"] >= 0.9, stats
-        assert stats["low"] >= 0.5 or ties.count() > 0, stats
+        assert stats["low"] >= 0.5, stats
         users = spark.read.parquet(f"{d}/user_factors.parquet").count()
         assert per_user.count() == users and math.isfinite(stats["mean"])
