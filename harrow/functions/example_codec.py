@@ -123,17 +123,22 @@ def encode_examples(
         elif kind == FLOAT:
             raw = np.asarray(flat, dtype="<f4").tobytes()
             byte_offsets = offsets * 4
+        elif kind == BYTES:
+            # Not packed: every value is a field of its own.
+            values = [_len_field(1, v.encode("utf-8") if isinstance(v, str) else bytes(v)) for v in flat]
+            raw = b"".join(values)
+            byte_offsets = np.cumsum([0, *map(len, values)])[offsets]
         else:
             raise ValueError(f"unsupported feature kind {kind}")
         key = _len_field(1, name.encode("utf-8"))
-        per_feature.append((key, _LIST_FIELD[kind], raw, byte_offsets))
+        per_feature.append((key, kind, raw, byte_offsets))
     payloads = []
     for r in range(n_rows):
         entries = []
-        for key, list_field, raw, off in per_feature:
-            packed = raw[off[r] : off[r + 1]]
-            values_list = _len_field(1, packed) if packed else b""
-            feature = _len_field(list_field, values_list)
+        for key, kind, raw, off in per_feature:
+            values = raw[off[r] : off[r + 1]]
+            values_list = _len_field(1, values) if values and kind != BYTES else values
+            feature = _len_field(_LIST_FIELD[kind], values_list)
             entries.append(_len_field(1, key + _len_field(2, feature)))
         payloads.append(_len_field(1, b"".join(entries)))
     return payloads

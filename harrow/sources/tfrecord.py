@@ -19,9 +19,11 @@ work alike.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 import numpy as np
 import pyarrow as pa
@@ -61,18 +63,31 @@ def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
 
 
 def list_record_files(path: str) -> list[str]:
-    """The ``.tfrecords`` files at ``path`` (a file or a folder), skipping hidden and temporary ones."""
-    fs, root = _filesystem(path)
+    """The ``.tfrecords`` files at ``path``: a file, a folder, or a pattern with ``*``, ``?`` or ``[...]``.
+
+    A wildcard stays within one level of folders. Hidden and temporary files are skipped.
+    """
+    wildcard = re.search(r"[*?\[]", path)
+    folder, pattern = path.rstrip("/"), "*"
+    if wildcard:
+        cut = path.rindex("/", 0, wildcard.start())
+        folder, pattern = path[:cut], path[cut + 1 :]
+    fs, root = _filesystem(folder)
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.File:
         return [path]
     if info.type != pafs.FileType.Directory:
         raise FileNotFoundError(path)
+    depth = pattern.count("/")
     out = []
-    for f in fs.get_file_info(pafs.FileSelector(root, recursive=False)):
-        name = f.base_name
-        if f.type == pafs.FileType.File and name.endswith(SUFFIX) and not name.startswith(("_", ".")):
-            out.append(f.path if "://" not in path else path.rstrip("/") + "/" + name)
+    for f in fs.get_file_info(pafs.FileSelector(root, recursive=depth > 0)):
+        inner = f.path[len(root) :].lstrip("/")
+        shown = not any(part.startswith(("_", ".")) for part in inner.split("/"))
+        if f.type == pafs.FileType.File and shown and inner.endswith(SUFFIX):
+            if inner.count("/") == depth and PurePosixPath(inner).match(pattern):
+                out.append(f"{folder}/{inner}")
+    if wildcard and not out:
+        raise FileNotFoundError(path)
     return sorted(out)
 
 
@@ -227,6 +242,6 @@ def write_tfrecords(df, path: str) -> None:
 
 
 def read_tfrecords(spark: SparkSession, path: str, schema: T.StructType | str):
-    """Read TFRecord shards under ``path`` with the given schema."""
+    """Read the TFRecord files at ``path`` (a file, a folder or a pattern) with the given schema."""
     register(spark)
     return spark.read.format("tfrecord").schema(schema).load(path)
