@@ -4,18 +4,18 @@ Every user is scored against every item; no normalisation, nothing excluded.
 Ties (equal scores) go to the lower item id. Scores are double-precision dot
 products summed left to right over the dimensions.
 
-Plan: the item table is cut into blocks whose byte size is checked against
-``BLOCK_BYTES``; each block is broadcast once and users stream past it in a
-``mapInArrow`` task that multiplies an Arrow batch of user vectors by the block
-with NumPy, keeps the block's k best per user, and re-scores those candidates
-exactly. With one block that is the answer; with several, the per-block
-candidates (at most blocks * k per user) are merged by a window partitioned on
-the user. Users are never shuffled for the product and no pair table is built.
+Plan: an item table under ``BLOCK_BYTES`` is broadcast, and users stream past it in
+tasks that multiply an Arrow batch of user vectors by it with NumPy, keep the k
+best per user, and re-score those candidates exactly. A larger catalogue is hashed
+into blocks of that size, and the users into parts; each task scores one part
+against one block, and a window merges at most blocks * k candidates per user. Only
+a broadcast catalogue passes through the Spark driver, and no pair table is built.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,16 @@ from pyspark.sql import functions as F
 from harrow.plans.shipping import ship_package
 from harrow.sources.tables import spread
 
-# Largest item block broadcast to the scoring tasks, in bytes of float64 vectors.
-BLOCK_BYTES = 256 * 1024 * 1024
+# Largest block of items, or part of the users, that a scoring task holds, in bytes of float64 vectors.
+BLOCK_BYTES = 64 * 1024 * 1024
 # Score-matrix cells per NumPy product, bounding task memory (8 bytes each).
 CELLS_PER_CHUNK = 4_000_000
 # Scores closer than this (relative) to the k-th best are re-scored exactly.
 TIE_TOLERANCE = 1e-9
 
+# Items from which k-means learns each cluster, on average, in large catalogues.
+ITEMS_PER_LIST = 128
+
 RESULT_SCHEMA = "user_id bigint, rank int, item_id bigint, score double"
 
 
@@ -75,23 +78,65 @@ def _vectors(column: pa.Array, width: int) -> np.ndarray:
     return flat.reshape(len(column), width)
 
 
-def _score_partition(item_ids: np.ndarray, items: np.ndarray, k: int, width: int):
+def _exact_scorer(block: pa.Table, k: int, width: int):
+    """Scores Arrow batches of users against every item of the block."""
+    item_ids, items = _ids(block["id"]), _vectors(block["f"].combine_chunks(), width)
     chunk = max(1, CELLS_PER_CHUNK // max(1, items.shape[0]))
 
     def run(batches):
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            vecs = _vectors(batch.column(1), width)
+            ids, vecs = _ids(batch.column("id")), _vectors(batch.column("f"), width)
             for s in range(0, len(ids), chunk):
-                u, r, i, sc = top_k_block(ids[s : s + chunk], vecs[s : s + chunk], item_ids, items, k)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(u, pa.int64()), pa.array(r, pa.int32()), pa.array(i, pa.int64()), pa.array(sc, pa.float64())],
-                    names=["user_id", "rank", "item_id", "score"],
-                )
+                yield _result(*top_k_block(ids[s : s + chunk], vecs[s : s + chunk], item_ids, items, k))
 
     return run
 
 
+def _ids(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).astype(np.int64) if isinstance(column, pa.Array) else column.to_numpy()
+
+
+def _result(user_ids, ranks, item_ids, scores) -> pa.RecordBatch:
+    columns = [pa.array(user_ids, pa.int64()), pa.array(ranks, pa.int32()), pa.array(item_ids, pa.int64())]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(scores, pa.float64())], ["user_id", "rank", "item_id", "score"])
+
+
+def _factors(table: DataFrame, id_col: str, features: str) -> DataFrame:
+    return table.select(F.col(id_col).cast("bigint").alias("id"), F.col(features).cast("array<double>").alias("f"))
+
+
+def _size(items: DataFrame) -> tuple[int, int]:
+    """Number of vectors and their width."""
+    row = items.agg(F.count(F.lit(1)), F.max(F.size("f"))).first()
+    return row[0], row[1] or 0
+
+
+def _search(users: DataFrame, items: DataFrame, n_items: int, width: int, k: int, scorer) -> DataFrame:
+    """The k best items of every user; ``scorer(block, k, width)`` gets the items as an Arrow table."""
+    spark = users.sparkSession
+    if n_items == 0:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    row_bytes = width * 8 + 16
+    blocks = math.ceil(n_items * row_bytes / BLOCK_BYTES)
+    if blocks <= 1:
+        shared = spark.sparkContext.broadcast(items.toArrow())
+        return spread(users).mapInArrow(lambda batches: scorer(shared.value, k, width)(batches), RESULT_SCHEMA)
+
+    parts = math.ceil(users.count() * row_bytes / BLOCK_BYTES) or 1
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    left = users.withColumn("part", dealt(parts)).withColumn("block", every(blocks))
+    right = items.withColumn("block", dealt(blocks)).withColumn("part", every(parts))
+
+    def score(some_users: pa.Table, block: pa.Table) -> pa.Table:
+        found = scorer(block, k, width)(some_users.to_batches()) if len(block) else []
+        return pa.Table.from_batches([_result([], [], [], []), *found])
+
+    best = left.groupBy("part", "block").cogroup(right.groupBy("part", "block")).applyInArrow(score, RESULT_SCHEMA)
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
+    return best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
 def top_k_by_dot_product(
     users: DataFrame,
     items: DataFrame,
@@ -101,51 +146,25 @@ def top_k_by_dot_product(
     features: str = "features",
 ) -> DataFrame:
     """(user_id, rank, item_id, score): each user's k best items, rank 1 first."""
-    spark = users.sparkSession
-    ship_package(spark)
-    item_table = items.select(F.col(item_id).cast("bigint").alias("id"), F.col(features).alias("f"))
-    size = item_table.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("f")).alias("w")).collect()[0]
-    n_items, width = int(size["n"]), int(size["w"] or 0)
-    user_table = spread(users.select(F.col(user_id).cast("bigint").alias("id"), F.col(features).alias("f")))
-    if n_items == 0:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    n_blocks = max(1, math.ceil(n_items * (width * 8 + 8) / BLOCK_BYTES))
-    parts = []
-    for b in range(n_blocks):
-        block = item_table if n_blocks == 1 else item_table.where(
-            F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == b
-        )
-        rows = block.collect()
-        if not rows:
-            continue
-        rows.sort(key=lambda r: r["id"])
-        ids = np.array([r["id"] for r in rows], dtype=np.int64)
-        vecs = np.array([r["f"] for r in rows], dtype=np.float64).reshape(len(rows), width)
-        shared = spark.sparkContext.broadcast((ids, vecs))
-
-        def run(batches, shared=shared):
-            ids_b, vecs_b = shared.value
-            yield from _score_partition(ids_b, vecs_b, k, width)(batches)
-
-        parts.append(user_table.mapInArrow(run, RESULT_SCHEMA))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    if len(parts) == 1:
-        return merged
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-    return (
-        merged.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("user_id", "rank", "item_id", "score")
-    )
+    ship_package(users.sparkSession)
+    vectors = _factors(items, item_id, features)
+    return _search(_factors(users, user_id, features), vectors, *_size(vectors), k, _exact_scorer)
 
 
 # -- approximate top-k by an inverted file over item clusters -------------------------------------
 
-def _approx_partition(item_ids, items, cluster_of, centroids, radii, k, probe, width):
+def _cluster_scorer(block: pa.Table, k: int, width: int, probe_fraction: float | None):
+    """Scores Arrow batches of users against the most promising clusters of the block's items."""
+    _, cluster_of = np.unique(block["c"].to_numpy(), return_inverse=True)
     order = np.argsort(cluster_of, kind="stable")
-    item_ids, items, cluster_of = item_ids[order], items[order], cluster_of[order]
+    cluster_of, item_ids = cluster_of[order], _ids(block["id"])[order]
+    items = _vectors(block["f"].combine_chunks(), width)[order]
+    counts = np.bincount(cluster_of)
+    centroids = np.add.reduceat(items, np.cumsum(counts) - counts, axis=0) / counts[:, None] if len(items) else items
+    radii = np.zeros(len(counts))
+    np.maximum.at(radii, cluster_of, np.linalg.norm(items - centroids[cluster_of], axis=1))
+    share = 2 * len(counts) ** (-1 / 3) if probe_fraction is None else probe_fraction
+    probe = min(len(counts), max(1, math.ceil(share * len(counts))))
     n_lists = centroids.shape[0]
     starts = np.searchsorted(cluster_of, np.arange(n_lists))
     ends = np.searchsorted(cluster_of, np.arange(n_lists), side="right")
@@ -154,10 +173,9 @@ def _approx_partition(item_ids, items, cluster_of, centroids, radii, k, probe, w
 
     def run(batches):
         for batch in batches:
-            if batch.num_rows == 0:
+            if batch.num_rows == 0 or not len(items):
                 continue
-            ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            users = _vectors(batch.column(1), width)
+            ids, users = _ids(batch.column("id")), _vectors(batch.column("f"), width)
             norms = np.linalg.norm(users, axis=1)
             # No item of cluster c can score above u . centre_c + |u| * radius_c.
             bound = users @ centroids.T + norms[:, None] * radii[None, :]
@@ -190,11 +208,7 @@ def _approx_partition(item_ids, items, cluster_of, centroids, radii, k, probe, w
             first = np.searchsorted(r, np.arange(len(ids)))
             rank = np.arange(r.shape[0]) - first[r]
             sel = rank < kk
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[r[sel]], pa.int64()), pa.array((rank[sel] + 1).astype(np.int32), pa.int32()),
-                 pa.array(item_ids[i[sel]], pa.int64()), pa.array(exact[sel], pa.float64())],
-                names=["user_id", "rank", "item_id", "score"],
-            )
+            yield _result(ids[r[sel]], rank[sel] + 1, item_ids[i[sel]], exact[sel])
 
     return run
 
@@ -203,7 +217,7 @@ def approximate_top_k(
     users: DataFrame,
     items: DataFrame,
     k: int = 10,
-    probe_fraction: float = 0.5,
+    probe_fraction: float | None = None,
     n_lists: int | None = None,
     seed: int = 42,
     user_id: str = "id",
@@ -212,45 +226,27 @@ def approximate_top_k(
 ) -> DataFrame:
     """About the k best items per user by dot product, scoring only a fraction of the catalogue.
 
-    Items are clustered with Spark ML k-means (about sqrt(n) clusters), and each
-    cluster keeps its centre and radius. No item of a cluster can score above
-    ``u . centre + |u| * radius``, so each user probes the clusters with the
-    highest such bound: the best ``probe_fraction`` of them, more if they hold
-    fewer than k items. The probed items are ranked exactly. Scores are exact dot products; only the
-    candidate set is approximate. Catalogues larger than one broadcast block use
-    the exact blocked search instead.
+    Items are clustered with Spark ML k-means (about sqrt(n) clusters, learned from at
+    most ``ITEMS_PER_LIST`` items for each, then given to all items). No item of a
+    cluster can score above ``u . centre + |u| * radius``, so each user probes the
+    clusters with the highest such bound: the best ``probe_fraction`` of them (by
+    default 2 / m ** (1/3) of m clusters, as finer clusters need a smaller share), more
+    if they hold fewer than k items. The probed items are ranked by exact dot products;
+    only the candidate set is approximate. A catalogue of several blocks is probed in
+    each of them.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    spark = users.sparkSession
-    ship_package(spark)
-    item_table = items.select(F.col(item_id).cast("bigint").alias("id"), F.col(features).alias("f"))
-    size = item_table.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("f")).alias("w")).collect()[0]
-    n_items, width = int(size["n"]), int(size["w"] or 0)
-    if n_items == 0 or n_items * (width * 8 + 8) > BLOCK_BYTES:
-        return top_k_by_dot_product(users, items, k, user_id, item_id, features)
-    vectors = item_table.select("id", "f", array_to_vector(F.transform("f", lambda x: x.cast("double"))).alias("a"))
-    lists = n_lists or max(1, int(round(math.sqrt(n_items))))
-    kmeans = KMeans(k=min(lists, n_items), seed=seed, featuresCol="a", predictionCol="c", maxIter=10, initSteps=2)
-    model = kmeans.fit(vectors)
-    # The item table passed the size check above, so it can be collected for the broadcast.
-    rows = sorted(model.transform(vectors).select("id", "f", "c").collect(), key=lambda r: r["id"])
-    ids = np.array([r["id"] for r in rows], dtype=np.int64)
-    vecs = np.array([r["f"] for r in rows], dtype=np.float64).reshape(len(rows), width)
-    cluster_of = np.array([r["c"] for r in rows], dtype=np.int64)
-    n_clusters = int(cluster_of.max()) + 1
-    centroids = np.zeros((n_clusters, width))
-    np.add.at(centroids, cluster_of, vecs)
-    centroids /= np.maximum(np.bincount(cluster_of, minlength=n_clusters), 1)[:, None]
-    radii = np.zeros(n_clusters)
-    np.maximum.at(radii, cluster_of, np.linalg.norm(vecs - centroids[cluster_of], axis=1))
-    probe = max(1, math.ceil(probe_fraction * centroids.shape[0]))
-    shared = spark.sparkContext.broadcast((ids, vecs, cluster_of, centroids, radii))
-    user_table = spread(users.select(F.col(user_id).cast("bigint").alias("id"), F.col(features).alias("f")))
-
-    def run(batches):
-        i_ids, i_vecs, i_cluster, cents, rads = shared.value
-        yield from _approx_partition(i_ids, i_vecs, i_cluster, cents, rads, k, probe, width)(batches)
-
-    return user_table.mapInArrow(run, RESULT_SCHEMA)
+    ship_package(users.sparkSession)
+    vectors = _factors(items, item_id, features).withColumn("a", array_to_vector("f"))
+    n_items, width = _size(vectors)
+    lists = min(n_items, n_lists or max(1, round(math.sqrt(n_items))))
+    clustered = vectors.withColumn("c", F.lit(0))
+    if lists > 1:
+        share = lists * ITEMS_PER_LIST / n_items
+        learned = vectors if share >= 1 else vectors.sample(share, seed)
+        kmeans = KMeans(k=lists, seed=seed, featuresCol="a", predictionCol="c", maxIter=5, initMode="random")
+        clustered = kmeans.fit(learned).transform(vectors)
+    scorer = partial(_cluster_scorer, probe_fraction=probe_fraction)
+    return _search(_factors(users, user_id, features), clustered.select("id", "f", "c"), n_items, width, k, scorer)
