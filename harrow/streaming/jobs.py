@@ -29,6 +29,9 @@ from harrow.sources.json_instances import decode_json_lines, instance_schema
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 VALID, QUARANTINE = "valid", "quarantine"
 
+# Files that a micro-batch takes at most: bounds its memory without a batch for every small file.
+FILES_PER_BATCH = 1000
+
 
 def _reader(spark: SparkSession, landing: str, schema, max_files: int | None):
     r = spark.readStream.schema(schema)
@@ -47,7 +50,7 @@ def _start(df: DataFrame, out: str, checkpoint: str, partition_by: list[str] | N
 # -- ratings ingest ------------------------------------------------------------------------------
 
 def start_ratings_ingest(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, max_files_per_batch: int | None = 1
+    spark: SparkSession, landing: str, out: str, checkpoint: str, max_files_per_batch: int | None = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Check each arriving data line; valid lines become typed rows, malformed ones are quarantined.
 
@@ -84,7 +87,7 @@ def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
 # -- sparse rows kept up to date -----------------------------------------------------------------
 
 def start_sparse_rows(
-    spark: SparkSession, landing: str, ratings_schema, out: str, checkpoint: str, max_files_per_batch: int | None = 1
+    spark: SparkSession, landing: str, ratings_schema, out: str, checkpoint: str, max_files_per_batch: int | None = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Per-user sparse rows maintained by a streaming aggregation in update mode.
 
@@ -173,7 +176,7 @@ def start_feature_transform(
     label_col: str,
     out: str,
     checkpoint: str,
-    max_files_per_batch: int | None = 1,
+    max_files_per_batch: int | None = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Decode arriving JSON lines and apply a saved transform; appends transformed rows to ``out``."""
     transform = FittedFeatureTransform.load(spark, transform_path)
@@ -190,7 +193,7 @@ def start_scoring(
     training_schema,
     out: str,
     checkpoint: str,
-    max_files_per_batch: int | None = 1,
+    max_files_per_batch: int | None = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Score arriving JSON lines with an exported model and its transform; appends predictions to ``out``."""
     model = load_model(spark, export_path)
