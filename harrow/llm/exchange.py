@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 
 #: A bundle is sized for the memory of one task; an owner takes about as many fingerprints as this many bundles have.
 BUNDLES_PER_OWNER = 4
+#: Bundles are put together from cells of this fraction of their size.
+CELLS_PER_BUNDLE = 8
+#: What a row takes besides its text, as bytes of text; it bounds the rows of a bundle where texts are empty.
+ROW_BYTES = 16
 
 SENT = "bundle int, owner int, n long, low_bytes int, keys binary"
 ANSWERED = "bundle int, owner int, n long, earlier binary, later binary"
@@ -123,24 +127,54 @@ def ordered(table: pa.Table) -> pa.Table:
     return table.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
+def _cells(batches, cell_bytes: int):
+    """Cut sorted ids into cells of at most ``cell_bytes``; an id that is larger has a cell of its own."""
+    first, total = None, 0
+    for batch in batches:
+        done = []
+        for key, size in zip(batch.column("key").to_pylist(), batch.column("size").to_pylist()):
+            if first is not None and total + size > cell_bytes:
+                done.append((first, total))
+                first, total = None, 0
+            first, total = key if first is None else first, total + size
+        yield _cell_rows(done)
+    if first is not None:
+        yield _cell_rows([(first, total)])
+
+
+def _cell_rows(cells: list[tuple[float, int]]) -> pa.RecordBatch:
+    firsts, sizes = zip(*cells) if cells else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(firsts, pa.float64()), pa.array(sizes, pa.int64())], ["first", "size"])
+
+
 def by_id_range(docs: DataFrame, id_col: str, text_col: str, bundle_bytes: int) -> tuple[DataFrame, int]:
-    """Add ``bundle``: ranges of ids with about ``bundle_bytes`` of text each, numbered in order.
+    """Add ``bundle``: ranges of ids with at most ``bundle_bytes`` of text each, numbered in order.
 
-    Rows of equal ids share a bundle; those without an id share the last. The
-    driver holds one boundary for each bundle. Returns the rows and the number of
-    bundles.
+    Only the rows of a single id can exceed that. Rows of equal ids share a bundle, as
+    do ids that are equal as doubles; those without an id share the last. The driver
+    holds a few sums for each bundle. Returns the rows and the number of bundles.
     """
-    total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    n = max(1, math.ceil(total / bundle_bytes))
-    edges = docs.approxQuantile(id_col, [k / n for k in range(1, n)], 1 / (4 * n)) if n > 1 else []
-    edges = sorted(set(edges))
+    key = F.col(id_col).cast("double")
+    sizes = docs.select(key.alias("key"), (F.coalesce(F.octet_length(text_col), F.lit(0)) + ROW_BYTES).alias("size"))
+    # The ranges of ids that the rows are dealt by also serve the sums.
+    by_key = sizes.where("key is not null").repartitionByRange("key").groupBy("key").agg(F.sum("size").alias("size"))
+    cell_bytes = bundle_bytes // CELLS_PER_BUNDLE
+    cells = by_key.sortWithinPartitions("key").mapInArrow(lambda b: _cells(b, cell_bytes), "first double, size long")
+    edges, total = [], 0
+    for first, size in sorted(map(tuple, cells.collect())):
+        if total and total + size > bundle_bytes:
+            edges.append(first)
+            total = 0
+        total += size
     if not edges:
         return docs.withColumn("bundle", F.lit(0)), 1
     splits = [-math.inf, *edges, math.inf]
     dealt = Bucketizer(splits=splits, inputCol="_id", outputCol="_bucket", handleInvalid="keep").transform(
-        docs.withColumn("_id", F.col(id_col).cast("double"))
+        docs.withColumn("_id", key)
     )
-    return dealt.withColumn("bundle", F.col("_bucket").cast("int")).drop("_id", "_bucket"), len(splits)
+    # A missing id gets no bucket.
+    bundle = F.coalesce(F.col("_bucket").cast("int"), F.lit(len(splits) - 1))
+    return dealt.withColumn("bundle", bundle).drop("_id", "_bucket"), len(splits)
 
 
 def share(

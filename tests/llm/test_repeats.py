@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from harrow.llm import phrase_dedup, suffix_dedup
-from harrow.llm.exchange import decode_gaps, divisor_bytes, encode_gaps
+from harrow.llm.exchange import by_id_range, decode_gaps, divisor_bytes, encode_gaps
 from tests.llm.rows import frame, made_up_texts, words_of
 
 
@@ -20,6 +20,20 @@ def test_gap_code_round_trip():
         assert (decode_gaps(encode_gaps(keys, low), len(keys), low) == keys).all()
 
 
+def test_bundles_are_bounded_where_long_texts_are_neighbours(spark):
+    rows = [(k, "x" * (10_000 if 300 <= k < 340 else 100)) for k in range(1000)]
+    rows[700] = (700, "x" * 90_000)
+    bundled, bundles = by_id_range(frame(spark, [*rows, (None, "x")]), "doc_id", "text", 50_000)
+    sizes, ranges = {}, {}
+    for r in bundled.select("doc_id", "text", "bundle").collect():
+        sizes.setdefault(r.bundle, []).append(len(r.text))
+        ranges.setdefault(r.bundle, []).append(-1 if r.doc_id is None else r.doc_id)
+    assert all(sum(own) <= 50_000 or own == [90_000] for own in sizes.values())
+    assert len(sizes) <= bundles <= 2 * sum(map(sum, sizes.values())) / 50_000
+    in_order = [k for b in sorted(ranges) for k in sorted(ranges[b])]
+    assert in_order == [*range(1000), -1]
+
+
 @pytest.mark.parametrize("bundle_bytes", [4000, 1 << 20])
 def test_repeated_passages_match_brute_force(spark, monkeypatch, bundle_bytes):
     monkeypatch.setattr(phrase_dedup, "BUNDLE_BYTES", bundle_bytes)
