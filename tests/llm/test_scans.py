@@ -48,3 +48,29 @@ def test_every_known_licence_is_found(spark):
     rows += [(90, None), (91, "x\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0."), (92, "a licence to fish")]
     found = {r.doc_id: r.licences for r in scan_licences(frame(spark, rows)).collect()}
     assert found == {k: [name] for k, (name, _) in enumerate(TEXTS)} | {90: [], 91: ["MIT", "CC-BY-NC-4.0"], 92: []}
+
+
+def test_common_notices_and_spdx_lines(spark):
+    gnu = (
+        "This {} is free software{} you can redistribute it and/or\nmodify it under the terms of the GNU {} License as"
+        " published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.\n"
+    )
+    by_sa = "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."
+    cases = [
+        (by_sa, ["CC-BY-SA-4.0"]),
+        (by_sa.replace("ShareAlike 4.0 International", "NonCommercial-NoDerivs 3.0 Unported"), ["CC-BY-NC-ND-3.0"]),
+        (gnu.format("library", ";", "Lesser General Public", ";", "2.1"), ["LGPL-2.1-or-later"]),
+        (gnu.format("program", ":", "Affero General Public", ",", "3"), ["AGPL-3.0-or-later"]),
+        (gnu.format("program", ":", "General Public", ",", "3"), ["GPL-3.0-or-later"]),
+        (gnu.format("program", ";", "General Public", ";", "2"), ["GPL-2.0-or-later"]),
+        ("/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */\nint x;", ["GPL-2.0-only"]),
+        ("# spdx-license-identifier: (mit OR Apache-2.0) AND OFL-1.1\nReleased under the ISC License.", ["MIT", "Apache-2.0", "OFL-1.1", "ISC"]),
+        ("SPDX-License-Identifier: MIT import os", ["MIT"]),
+        ("An SPDX-License-Identifier: line names the licence of a file.", []),
+        ("SPDX-License-Identifier:", []),
+        ("MIT", []),
+        ("SPDX-License-Identifier: " + " (" * 100_000, []),
+    ]
+    found = {r.doc_id: r for r in scan_licences(frame(spark, [(k, text) for k, (text, _) in enumerate(cases)])).collect()}
+    assert [found[k].licences for k in range(len(cases))] == [names for _, names in cases]
+    assert all(r.n_unclaimed == 0 for r in found.values())
