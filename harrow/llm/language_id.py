@@ -4,8 +4,8 @@ Each language has a model of the characters of its words, from one up to ``ORDER
 characters, with a space on either side of a word. The n-grams of all languages
 share sorted arrays of 64-bit hashes; beside them lie the discounted probabilities,
 and for each context the weight of the shorter one. A text gets the language whose
-model has the lowest cross-entropy per character. A text further from its
-language than any text that the models were calibrated on is rejected.
+model has the lowest cross-entropy per character. A text much further from its
+language than nearly all texts that the models were calibrated on is rejected.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import uuid
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +33,10 @@ UNSEEN = 1e-4
 EVIDENCE_CHARACTERS = 200
 #: Natural-log units a character above the usual that are never a reason to reject a text.
 LEAST_LIMIT = 1.0
+#: The share of held-out texts that set a limit; those further away may be labelled wrongly.
+TRUSTED_SHARE = 0.95
+#: With fewer held-out texts than this, one wrong label could set a language's limit.
+FEWEST_HELD_OUT = 20
 
 #: How many times the sample of a language is ranked to choose it, however many rows the language has.
 RANKED_SURPLUS = 2
@@ -216,8 +221,7 @@ def fit(
         return Model(["und"], nothing, nothing, np.zeros(1), np.full(1, np.inf))
     grams = [_together([(p[k][0], p[k][1]) for p in parts], 0) for k in range(ORDER)]
     contexts = [_together([(p[k][2], p[k][3]) for p in parts], 1) for k in range(ORDER)]
-    usual, limits = np.zeros(len(languages)), np.full(len(languages), np.inf)
-    model = Model(languages, grams, contexts, usual, limits)
+    model = Model(languages, grams, contexts, np.zeros(len(languages)), np.full(len(languages), np.inf))
     shared = spark.sparkContext.broadcast(model)
 
     key = uuid.uuid4().hex
@@ -239,11 +243,24 @@ def fit(
         .where("letter")
         .toPandas()
     )
-    for lang, own in held.groupby("lang"):
-        k = languages.index(lang)
-        usual[k] = own["entropy"].median()
-        limits[k] = max(LEAST_LIMIT, 2 * _excess(own["entropy"] - usual[k], own["size"]).max())
-    return Model(languages, grams, contexts, usual, limits)
+    return Model(languages, grams, contexts, *calibrate(languages, held))
+
+
+def calibrate(languages: list[str], held: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The usual cross-entropy of each language and how far above it a text may lie.
+
+    ``held`` has the ``lang``, ``entropy`` and ``size`` of held-out texts. Languages with few
+    of them share a limit from those of all languages, and one with none also takes the
+    middle of the others' usual values. Without any held-out text there is no limit.
+    """
+    if held.empty:
+        return np.zeros(len(languages)), np.full(len(languages), np.inf)
+    medians = held.groupby("lang")["entropy"].median()
+    above = _excess(held["entropy"] - held["lang"].map(medians), held["size"])
+    limit = lambda excess: max(LEAST_LIMIT, 2 * np.quantile(excess, TRUSTED_SHARE, method="lower"))
+    own = {lang: limit(excess) for lang, excess in above.groupby(held["lang"]) if len(excess) >= FEWEST_HELD_OUT}
+    usual = np.array([medians.get(lang, medians.median()) for lang in languages])
+    return usual, np.array([own.get(lang, limit(above)) for lang in languages])
 
 
 def _excess(above, size):

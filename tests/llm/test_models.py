@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +31,16 @@ def test_texts_without_letters_or_of_other_languages(spark, sf001):
     assert {r.lang_pred for r in language_id.identify(frame(spark, rows), nothing).collect()} == {"und"}
 
 
+def test_wrong_and_rare_labels_leave_rejection_on():
+    rng = np.random.default_rng(1)
+    # Made-up cross-entropies: one text labelled "es" is in another language, and "rare" has no held-out text.
+    held = pd.DataFrame({"lang": ["es"] * 200 + ["en"] * 200 + ["few"] * 3, "entropy": rng.normal(2, 0.1, 403), "size": 500.0})
+    held.loc[[7, 401], "entropy"] = 5.0
+    usual, limits = language_id.calibrate(["en", "es", "few", "rare"], held)
+    assert (usual + limits < 4).all() and (usual > 1.5).all()
+    assert (limits >= language_id.LEAST_LIMIT).all()
+
+
 @pytest.mark.skipif("TEST_DATA_DIR" not in os.environ, reason="needs the test tables")
 def test_quality_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
