@@ -12,7 +12,6 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("harrow-tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.default.parallelism", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
