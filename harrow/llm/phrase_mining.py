@@ -10,30 +10,34 @@ its parts are.
 Relations are stored as blocks, each the sorted occurrences in a few megabytes of text of one
 language, with its distinct phrases. A block merges on its own; counting and the semi-join are
 Spark joins over the distinct phrases of blocks. So a phrase that a third of all texts share
-costs one row for each block.
+costs one row for each block. Those joins use 64-bit keys of the phrases, which can only let
+too many through; what is left is counted by the phrases themselves.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from harrow.llm.text_arrays import LOWER, byte_sums, find_words, pieces, range_hashes
+from harrow.llm.text_arrays import LOWER, byte_sums, find_words, mix, pieces, range_hashes
 from harrow.plans.shipping import ship_package
 from harrow.plans.workspace import join_path, new_work_dir
 from harrow.sources.tables import read_table, spread
 
 BLOCK_BYTES = 8 << 20
-RELATION = (
-    "lang string, block long, places binary, groups binary, phrases array<string>, last_words array<string>, counts array<long>"
-)
+RELATION = "lang string, block long, places binary, groups binary, phrases array<string>, last_words array<string>, counts array<long>"
+NAMES = ["lang", "block", "places", "groups", "phrases", "last_words", "counts"]
+KEYS = "key long, of_block long, group int, n long"
 
 #: Bytes that end a piece of text; no phrase goes across them.
 ENDS_PIECE = np.zeros(256, bool)
@@ -42,37 +46,48 @@ IN_WORD = ~ENDS_PIECE
 IN_WORD[[0x20, 0x09]] = False
 
 
-def _relation(lang: str, block: int, places, groups, phrases, last_words, counts) -> dict:
-    """A block of a relation: sorted places (kept as gaps), the phrase at each, and the phrases with their counts."""
-    return {
-        "lang": lang,
-        "block": block,
-        "places": np.diff(places, prepend=0).astype(np.int32).tobytes(),
-        "groups": groups.astype(np.int32).tobytes(),
-        "phrases": phrases,
-        "last_words": last_words,
-        "counts": counts,
-    }
+@dataclass
+class Relation:
+    """A block of an occurrence relation: sorted places, the phrase at each, and the distinct phrases."""
 
+    lang: str
+    block: int
+    places: np.ndarray
+    groups: np.ndarray
+    phrases: pa.Array
+    last_words: pa.Array
+    counts: np.ndarray
 
-def _columns(row: dict) -> list[pa.Array]:
-    return [
-        pa.array([row["lang"]], pa.string()),
-        pa.array([row["block"]], pa.int64()),
-        pa.array([row["places"]], pa.binary()),
-        pa.array([row["groups"]], pa.binary()),
-        _one_list(row["phrases"]),
-        _one_list(row["last_words"]),
-        _one_list(pa.array(row["counts"], pa.int64())),
-    ]
+    def to_arrow(self) -> pa.RecordBatch:
+        columns = [
+            pa.array([self.lang], pa.string()),
+            pa.array([self.block], pa.int64()),
+            pa.array([packed(np.diff(self.places, prepend=0))], pa.binary()),
+            pa.array([packed(self.groups)], pa.binary()),
+            *[
+                pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+                for values in (self.phrases, self.last_words, pa.array(self.counts, pa.int64()))
+            ],
+        ]
+        return pa.RecordBatch.from_arrays(columns, NAMES)
 
 
-NAMES = ["lang", "block", "places", "groups", "phrases", "last_words", "counts"]
+def read_relations(rows: pa.RecordBatch | pa.Table) -> Iterator[Relation]:
+    for k in range(rows.num_rows):
+        lang, block, places, groups, phrases, last_words, counts = (rows[name][k] for name in NAMES)
+        yield Relation(
+            lang.as_py(), block.as_py(), np.cumsum(unpacked(places)), unpacked(groups), phrases.values, last_words.values,
+            counts.values.to_numpy(),
+        )
+
 
+def packed(numbers: np.ndarray) -> bytes:
+    return zlib.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
-def _one_list(values: pa.Array) -> pa.Array:
-    """A column of one row that holds all ``values``."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+def unpacked(data: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data.as_buffer()), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").reshape(-1).astype(np.int64)
 
 
 def _words(batches, block_bytes=BLOCK_BYTES):
@@ -93,9 +108,12 @@ def _words(batches, block_bytes=BLOCK_BYTES):
                 places = np.arange(len(apart)) + np.cumsum(apart)
                 hashes = range_hashes(byte_sums(data), words.starts, words.ends)
                 _, first, groups, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-                names = _strings(data, words.starts[first], words.ends[first])
-                row = _relation(lang, block, places, groups, names, names, counts)
-                yield pa.RecordBatch.from_arrays(_columns(row), NAMES)
+                # Common words get small numbers, which take less room.
+                order = np.argsort(-counts, kind="stable")
+                number = np.empty(len(order), np.int64)
+                number[order] = np.arange(len(order))
+                names = _strings(data, words.starts[first[order]], words.ends[first[order]])
+                yield Relation(lang, block, places, number[groups], names, names, counts[order]).to_arrow()
                 block += 1
 
 
@@ -105,26 +123,73 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(taken))
 
 
-def _extend(relation: pa.Table, frequent: pa.Table) -> pa.Table:
-    """Merge a block's frequent occurrences with those one place later: the relation of longer phrases."""
-    empty = pa.table([pa.array([], c.type) for c in _columns(_relation("", 0, np.zeros(0), np.zeros(0), pa.array([], pa.string()), pa.array([], pa.string()), []))], NAMES)
-    if not len(relation) or not len(frequent):
-        return empty
-    read = lambda name: np.frombuffer(relation[name][0].as_py(), np.int32)
-    phrases, last_words = relation["phrases"][0].values, relation["last_words"][0].values
-    keep = np.zeros(len(phrases), bool)
-    keep[frequent["group"].to_numpy()] = True
-    groups = read("groups")
-    stays = keep[groups]
-    places, groups = np.cumsum(read("places"), dtype=np.int64)[stays], groups[stays].astype(np.int64)
-    meets = np.flatnonzero(places[1:] == places[:-1] + 1)
-    if not len(meets):
-        return empty
-    pairs, longer, counts = np.unique(groups[meets] * len(phrases) + groups[meets + 1], return_inverse=True, return_counts=True)
-    added = last_words.take(pa.array(pairs % len(phrases)))
-    names = pc.binary_join_element_wise(phrases.take(pa.array(pairs // len(phrases))), added, " ")
-    row = _relation(relation["lang"][0].as_py(), relation["block"][0].as_py(), places[meets], longer, names, added, counts)
-    return pa.table(_columns(row), NAMES)
+def _string_keys(values: pa.Array) -> np.ndarray:
+    """A 64-bit key for every string."""
+    keys = [range_hashes(byte_sums(p.data), p.offsets[:-1], p.offsets[1:]) for p in pieces(values)]
+    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+
+
+class Merged(NamedTuple):
+    """Neighbouring occurrences of a relation: their places, and the distinct pairs of phrases that meet there."""
+
+    places: np.ndarray
+    groups: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    counts: np.ndarray
+
+
+def merge(r: Relation) -> Merged:
+    """Join a relation with itself where one phrase starts a word after the other."""
+    meets = np.flatnonzero(r.places[1:] == r.places[:-1] + 1)
+    size = max(1, len(r.phrases))
+    pairs, groups, counts = np.unique(r.groups[meets] * size + r.groups[meets + 1], return_inverse=True, return_counts=True)
+    return Merged(r.places[meets], groups, pairs // size, pairs % size, counts)
+
+
+def _keys(longer: bool):
+    """The key and count of every distinct phrase of a block: its own phrases, or the next longer ones."""
+
+    def run(batches):
+        for batch in batches:
+            for r in read_relations(batch):
+                keys, counts = _string_keys(r.phrases), r.counts
+                if longer:
+                    m = merge(r)
+                    keys, counts = mix(keys[m.first] * np.uint64(3) + _string_keys(r.last_words)[m.second]), m.counts
+                keys = mix(keys ^ _string_keys(pa.array([r.lang]))[0]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(np.full(len(keys), r.block)), pa.array(np.arange(len(keys), dtype=np.int32)), pa.array(counts, pa.int64())],
+                    ["key", "of_block", "group", "n"],
+                )
+
+    return run
+
+
+def _semi_join(longer: bool):
+    """The occurrences of the phrases that are left, and only these phrases."""
+
+    def run(rows: pa.Table, left: pa.Table) -> pa.Table:
+        out = []
+        for r in read_relations(rows):
+            kept = np.sort(left["group"].to_numpy())
+            places, groups, counts = r.places, r.groups, r.counts
+            if longer:
+                places, groups, first, second, counts = merge(r)
+                last_words = r.last_words.take(pa.array(second[kept]))
+                phrases = pc.binary_join_element_wise(r.phrases.take(pa.array(first[kept])), last_words, " ")
+            else:
+                phrases = last_words = r.phrases.take(pa.array(kept))
+            number = np.full(len(counts), -1)
+            number[kept] = np.arange(len(kept))
+            groups = number[groups]
+            stays = groups >= 0
+            if len(kept):
+                out.append(Relation(r.lang, r.block, places[stays], groups[stays], phrases, last_words, counts[kept]).to_arrow())
+        nothing = Relation("", 0, np.zeros(0), np.zeros(0), pa.array([], pa.string()), pa.array([], pa.string()), np.zeros(0))
+        return pa.Table.from_batches(out, nothing.to_arrow().schema)
+
+    return run
 
 
 def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
@@ -134,25 +199,27 @@ def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> tuple[
     """
     spark = texts.sparkSession
     work = new_work_dir(spark, "phrase_mining")
-    found, relation = [], texts.mapInArrow(_words, RELATION)
-    for length in range(1, max_words + 1):
-        path = join_path(work, f"occurrences-{length}")
+
+    def stored(relation: DataFrame, name: str) -> DataFrame:
+        path = join_path(work, name)
         relation.write.parquet(path)
-        relation = spark.read.schema(RELATION).parquet(path)
-        groups = relation.select("lang", "block", F.posexplode(F.arrays_zip("phrases", "counts")).alias("group", "found")).select(
-            "lang", F.col("found.phrases").alias("phrase"), "block", "group", F.col("found.counts").alias("n")
-        ).repartition("lang", "phrase")
-        counted = groups.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
-        frequent_path = join_path(work, f"frequent-{length}")
-        counted.withColumn("n_words", F.lit(length)).write.parquet(frequent_path)
-        frequent = spark.read.schema("lang string, phrase string, f long, n_words int").parquet(frequent_path)
-        found.append(frequent)
-        if length == 1:
-            sizes = relation.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-        if length < max_words:
-            kept = groups.join(frequent, ["lang", "phrase"], "left_semi").select(F.col("block").alias("of_block"), "group")
-            relation = relation.groupBy("block").cogroup(kept.groupBy("of_block")).applyInArrow(_extend, RELATION)
-    return reduce(DataFrame.union, found).select("lang", "phrase", "n_words", "f"), sizes
+        return spark.read.schema(RELATION).parquet(path)
+
+    relation = stored(texts.mapInArrow(_words, RELATION), "words")
+    sizes = relation.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
+    found = []
+    for length in range(1, max_words + 1):
+        keys = relation.mapInArrow(_keys(length > 1), KEYS).repartition("key")
+        often = keys.groupBy("key").agg(F.sum("n").alias("total")).where(F.col("total") >= min_count)
+        left = keys.join(often, "key", "left_semi").select("of_block", "group")
+        joined = relation.groupBy("block").cogroup(left.groupBy("of_block")).applyInArrow(_semi_join(length > 1), RELATION)
+        relation = stored(joined, f"occurrences-{length}")
+        phrases = relation.select("lang", F.inline(F.arrays_zip("phrases", "counts")))
+        counted = phrases.groupBy("lang", F.col("phrases").alias("phrase")).agg(F.sum("counts").alias("f"))
+        found.append(counted.where(F.col("f") >= min_count).withColumn("n_words", F.lit(length)))
+    path = join_path(work, "frequent")
+    reduce(DataFrame.union, found).write.parquet(path)
+    return spark.read.schema("lang string, phrase string, f long, n_words int").parquet(path), sizes
 
 
 def collocations(
