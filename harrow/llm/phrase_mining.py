@@ -35,8 +35,10 @@ from harrow.plans.workspace import join_path, new_work_dir
 from harrow.sources.tables import read_table, spread
 
 BLOCK_BYTES = 8 << 20
-RELATION = "lang string, block long, places binary, groups binary, phrases array<string>, last_words array<string>, counts array<long>"
+RELATION = "lang string, block long, places binary, groups binary, phrases binary, last_words binary, counts binary"
 NAMES = ["lang", "block", "places", "groups", "phrases", "last_words", "counts"]
+#: Two phrases with one key may let each other through, so the keys can be short.
+KEY_BITS = 48
 KEYS = "key long, of_block long, group int, n long"
 
 #: Bytes that end a piece of text; no phrase goes across them.
@@ -60,36 +62,45 @@ class Relation:
 
     def to_arrow(self) -> pa.RecordBatch:
         columns = [
-            pa.array([self.lang], pa.string()),
-            pa.array([self.block], pa.int64()),
-            pa.array([packed(np.diff(self.places, prepend=0))], pa.binary()),
-            pa.array([packed(self.groups)], pa.binary()),
-            *[
-                pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                for values in (self.phrases, self.last_words, pa.array(self.counts, pa.int64()))
-            ],
+            packed(np.diff(self.places, prepend=0)),
+            packed(self.groups),
+            packed_names(self.phrases),
+            b"" if self.last_words is self.phrases else packed_names(self.last_words),
+            packed(self.counts),
         ]
-        return pa.RecordBatch.from_arrays(columns, NAMES)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([self.lang], pa.string()), pa.array([self.block], pa.int64()), *[pa.array([c], pa.binary()) for c in columns]], NAMES
+        )
 
 
 def read_relations(rows: pa.RecordBatch | pa.Table) -> Iterator[Relation]:
-    for k in range(rows.num_rows):
-        lang, block, places, groups, phrases, last_words, counts = (rows[name][k] for name in NAMES)
-        yield Relation(
-            lang.as_py(), block.as_py(), np.cumsum(unpacked(places)), unpacked(groups), phrases.values, last_words.values,
-            counts.values.to_numpy(),
-        )
+    for row in range(rows.num_rows):
+        lang, block, places, groups, phrases, last_words, counts = (rows[name][row].as_py() for name in NAMES)
+        names = unpacked_names(phrases)
+        last = unpacked_names(last_words) if last_words else names
+        yield Relation(lang, block, np.cumsum(unpacked(places)), unpacked(groups), names, last, unpacked(counts))
 
 
 def packed(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers, all lowest bytes first."""
     return zlib.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def unpacked(data: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(data.as_buffer()), np.uint8).reshape(4, -1)
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<i4").reshape(-1).astype(np.int64)
 
 
+def packed_names(names: pa.Array) -> bytes:
+    """Compressed phrases, one on each line: no word holds a line end."""
+    lines = pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names)
+    return zlib.compress(pc.binary_join(lines, "\n")[0].as_py().encode(), 1)
+
+
+def unpacked_names(data: bytes) -> pa.Array:
+    return pc.split_pattern(pa.array([zlib.decompress(data).decode()]), "\n").values
+
+
 def _words(batches, block_bytes=BLOCK_BYTES):
     """The relation of single words: places are consecutive within a piece and skip one between pieces."""
     block = TaskContext.get().partitionId() << 32
@@ -157,7 +168,7 @@ def _keys(longer: bool):
                 if longer:
                     m = merge(r)
                     keys, counts = mix(keys[m.first] * np.uint64(3) + _string_keys(r.last_words)[m.second]), m.counts
-                keys = mix(keys ^ _string_keys(pa.array([r.lang]))[0]).view(np.int64)
+                keys = (mix(keys ^ _string_keys(pa.array([r.lang]))[0]) >> np.uint64(64 - KEY_BITS)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys), pa.array(np.full(len(keys), r.block)), pa.array(np.arange(len(keys), dtype=np.int32)), pa.array(counts, pa.int64())],
                     ["key", "of_block", "group", "n"],
@@ -192,6 +203,22 @@ def _semi_join(longer: bool):
     return run
 
 
+def _counts(batches):
+    """The phrases of every block and their counts."""
+    for batch in batches:
+        for r in read_relations(batch):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r.lang] * len(r.counts), pa.string()), r.phrases, pa.array(r.counts)], ["lang", "phrase", "n"]
+            )
+
+
+def _sizes(batches):
+    """How many occurrences every block has."""
+    for batch in batches:
+        for r in read_relations(batch):
+            yield pa.RecordBatch.from_arrays([pa.array([r.lang]), pa.array([len(r.places)])], ["lang", "n"])
+
+
 def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``max_words`` words that occur ``min_count`` times in a language, and all words of each language.
 
@@ -206,16 +233,15 @@ def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> tuple[
         return spark.read.schema(RELATION).parquet(path)
 
     relation = stored(texts.mapInArrow(_words, RELATION), "words")
-    sizes = relation.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
+    sizes = relation.mapInArrow(_sizes, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
     found = []
     for length in range(1, max_words + 1):
-        keys = relation.mapInArrow(_keys(length > 1), KEYS).repartition("key")
-        often = keys.groupBy("key").agg(F.sum("n").alias("total")).where(F.col("total") >= min_count)
-        left = keys.join(often, "key", "left_semi").select("of_block", "group")
+        keys = relation.mapInArrow(_keys(length > 1), KEYS)
+        total = F.sum("n").over(Window.partitionBy("key"))
+        left = keys.withColumn("total", total).where(F.col("total") >= min_count).select("of_block", "group")
         joined = relation.groupBy("block").cogroup(left.groupBy("of_block")).applyInArrow(_semi_join(length > 1), RELATION)
         relation = stored(joined, f"occurrences-{length}")
-        phrases = relation.select("lang", F.inline(F.arrays_zip("phrases", "counts")))
-        counted = phrases.groupBy("lang", F.col("phrases").alias("phrase")).agg(F.sum("counts").alias("f"))
+        counted = relation.mapInArrow(_counts, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
         found.append(counted.where(F.col("f") >= min_count).withColumn("n_words", F.lit(length)))
     path = join_path(work, "frequent")
     reduce(DataFrame.union, found).write.parquet(path)
