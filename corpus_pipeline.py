@@ -1,12 +1,16 @@
 """From raw documents to token ids: the stages of corpus preparation, in order.
 
 Each stage takes all documents that the one before it kept and returns those that it
-keeps, with the same columns; the last returns token ids in place of the texts.
+keeps, with the same columns; the last returns token ids in place of the texts. Null texts count
+as empty, which language identification drops as texts without a letter. Rows equal in both
+id and text are one document: they stay or go together. Columns of any other name pass unchanged,
+and an empty table stays empty.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 from harrow.llm.decontamination import find_contamination
 from harrow.llm.exact_dedup import exact_duplicates
 from harrow.llm.language_id import fit, identify
-from harrow.llm.piece_codec import decode, encode, load_pieces
+from harrow.llm.piece_codec import encode, load_pieces
 from harrow.llm.simhash_dedup import simhash_groups
 from harrow.plans.workspace import join_path, new_work_dir
 from harrow.sources.tables import read_table
@@ -26,9 +30,21 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
 
 
+def _judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: str) -> DataFrame:
+    """The documents for which ``keep`` holds after ``judge`` has added its columns.
+
+    All columns but id, text and language are set aside meanwhile, so none can clash.
+    """
+    seen = [c for c in ("doc_id", "text", "lang") if c in docs.columns]
+    rest = [c for c in docs.columns if c not in seen]
+    packed = docs.select(*seen, F.struct(F.lit(0).alias("_"), *rest).alias("document"))
+    return judge(packed).where(keep).select(*[c if c in seen else F.col("document")[c].alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those unlike every language that the labelled documents teach."""
-    return identify(docs, fit(docs)).where(~F.col("rejected")).select(docs.columns)
+    model = fit(docs)
+    return _judged(docs, lambda rows: identify(rows, model), "not rejected")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,16 +60,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(~F.col("contaminated")).select(docs.columns)
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _judged(docs, lambda rows: find_contamination(rows, benchmark), "not contaminated")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every text by its token ids; ``exact`` says that they spell the same text again."""
     model = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    decoded = decode(encode(docs, model), model)
-    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.withColumn("exact", exact).drop("text", "decoded")
+    return encode(docs, model, check=True).drop("text")
 
 
 STAGES = [

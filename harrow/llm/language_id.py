@@ -192,10 +192,12 @@ def fit(
     """
     spark = labelled.sparkSession
     ship_package(spark)
-    rows = labelled.select(
-        F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
-    ).where("text is not null and lang is not null")
-    ids = rows.select("id", "lang")
+    # A row without an id is known by its text.
+    id_of = F.coalesce(F.col(id_col).cast("string"), F.concat(F.lit("text "), F.xxhash64(text_col)))
+    rows = labelled.select(id_of.alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
+        "text is not null and lang is not null"
+    )
+    ids = rows.select("id", "lang").distinct()
     sizes = ids.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
     # Hashes are spread evenly, so the smallest ones lie in the lowest part of their range. Only that part is ranked.
     height = F.xxhash64("id") / F.lit(2.0**64) + 0.5

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from harrow.llm.text_arrays import Piece, byte_sums, mix, pieces, range_hashes
 from harrow.llm.word_index import Ragged, WordIndex, for_worker
@@ -135,7 +135,7 @@ class Encoder:
         self.model = model
         self.longest = int(model.lengths.max())
         self.powers = _powers(2 * self.longest + 1)
-        self.index = WordIndex(self._learn)
+        self.index = WordIndex(self._learn, keep=lambda numbers: self.ids.keep(numbers))
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
         """Ids of the pieces with these string hashes; -1 where there is none."""
@@ -247,29 +247,47 @@ class Encoder:
             yield ids, at[rows]
 
 
-def encode(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
+class Speller:
+    """The texts that lists of piece ids spell, without the space that encoding puts in front."""
+
+    def __init__(self, spelled: list[bytes]):
+        self.pieces = Ragged(np.uint8)
+        self.pieces.append(np.frombuffer(b"".join(spelled), np.uint8), np.array([len(s) for s in spelled]))
+
+    def __call__(self, ids: np.ndarray, rows: np.ndarray) -> list[str]:
+        data, at = self.pieces.take(ids.astype(np.int64))
+        text, at = data.tobytes(), at[rows.astype(np.int64)].tolist()
+        return [text[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(at, at[1:])]
+
+
+def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", check: bool = False) -> DataFrame:
     """Add ``piece_ids``, the ids of every text's pieces; none for an empty or null text.
 
-    A column ``piece_ids`` of ``docs`` is replaced.
+    With ``check``, the ids are decoded again in the same task, and ``exact`` tells whether they spell the
+    text. Columns of ``docs`` with these names are replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
-    kept = docs.drop("piece_ids")
+    kept = docs.drop("piece_ids", *(["exact"] if check else []))
     key = uuid.uuid4().hex
 
     def run(batches):
-        encoder = for_worker(key, lambda: Encoder(shared.value))
+        encoder, spell = for_worker(key, lambda: (Encoder(shared.value), Speller(shared.value.spelled)))
         for batch in batches:
             done = 0
             for ids, at in encoder(batch.column(text_col)):
                 part = batch.slice(done, len(at) - 1)
                 done += len(at) - 1
                 lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*batch.schema.names, "piece_ids"])
+                more = [lists]
+                if check:
+                    texts = part.column(text_col).to_pylist()
+                    more.append(pa.array([(a or "") == b for a, b in zip(texts, spell(ids, at))], pa.bool_()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *more], [*batch.schema.names, *(f.name for f in added)])
 
-    added = StructField("piece_ids", ArrayType(IntegerType()))
-    return kept.mapInArrow(run, StructType([*kept.schema.fields, added]))
+    added = [StructField("piece_ids", ArrayType(IntegerType())), *([StructField("exact", BooleanType())] if check else [])]
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, *added]))
 
 
 def decode(docs: DataFrame, model: PieceModel, ids_col: str = "piece_ids", to_col: str = "decoded") -> DataFrame:
@@ -284,17 +302,14 @@ def decode(docs: DataFrame, model: PieceModel, ids_col: str = "piece_ids", to_co
     kept = docs.drop(to_col)
 
     def run(batches):
-        spelled = Ragged(np.uint8)
-        spelled.append(np.frombuffer(b"".join(shared.value), np.uint8), np.array([len(s) for s in shared.value]))
+        spell = Speller(shared.value)
         for batch in batches:
             column = batch.column(ids_col)
             texts = []
             for first in range(0, len(column), 500):
                 lists = column.slice(first, 500)
                 rows = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-                data, at = spelled.take(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
-                text, at = data.tobytes(), at[rows.astype(np.int64)].tolist()
-                texts += [text[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(at, at[1:])]
+                texts += spell(lists.flatten().to_numpy(zero_copy_only=False), rows)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, to_col])
 
     return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField(to_col, StringType())]))

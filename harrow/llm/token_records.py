@@ -65,14 +65,17 @@ def find_units(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Encoder:
-    """Token ids of whole texts; each distinct unit goes through the tokenizer once."""
+    """Token ids of whole texts; each distinct unit goes through the tokenizer once.
+
+    Special tokens that a text spells out, such as an end-of-text sign, get their own ids, as the
+    tokenizer does by default.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.index = WordIndex(self._learn)
+        self.index = WordIndex(self._learn, keep=lambda numbers: self.ids.keep(numbers))
 
     def _learn(self, units: list[bytes], fresh: bool) -> None:
         if fresh:
@@ -161,6 +164,33 @@ def write_records(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
     return sorted((TokenFile(*f) for f in files), key=lambda f: f.part)
 
 
+def read_ids(source, file: TokenFile, entry: np.void) -> np.ndarray:
+    """The ids of the record that an index ``entry`` names, from the open data file at that place."""
+    size, crc = source.read(4), source.read(4)
+    payload = source.read(int.from_bytes(size, "little"))
+    sums = masked_crc(size).to_bytes(4, "little"), masked_crc(payload).to_bytes(4, "little")
+    if sums != (crc, source.read(4)) or len(payload) != entry["n_tokens"] * file.id_bytes:
+        raise ValueError(f"damaged record at byte {entry['offset']} of {file.path}")
+    return np.frombuffer(payload, f"<u{file.id_bytes}").astype("<u4")
+
+
+def read_index(file: TokenFile) -> np.ndarray:
+    filesystem, local = _open(file.path)
+    with filesystem.open_input_stream(local + ".idx") as source:
+        return np.frombuffer(source.read(), INDEX)
+
+
+def read_single(file: TokenFile, entries: np.ndarray) -> list[np.ndarray]:
+    """The ids of single records, in any order, without reading the rest of the file."""
+    filesystem, local = _open(file.path)
+    found = []
+    with filesystem.open_input_file(local) as source:
+        for entry in entries:
+            source.seek(int(entry["offset"]))
+            found.append(read_ids(source, file, entry))
+    return found
+
+
 def read_records(spark: SparkSession, files: list[TokenFile]) -> DataFrame:
     """Read the files back: one row for each document, with its place in the whole run of ids.
 
@@ -171,28 +201,23 @@ def read_records(spark: SparkSession, files: list[TokenFile]) -> DataFrame:
     ship_package(spark)
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>"
     firsts = np.cumsum([0, *(f.n_tokens for f in files)]).tolist()
-    listed = [(f.path, f.id_bytes, first) for f, first in zip(files, firsts)]
+    listed = [(*file, first) for file, first in zip(files, firsts)]
     if not listed:
         return spark.createDataFrame([], schema)
 
     def read(batches):
         for batch in batches:
-            for file in batch.to_pylist():
-                filesystem, local = _open(file["path"])
-                with filesystem.open_input_stream(local + ".idx") as source:
-                    index = np.frombuffer(source.read(), INDEX)
-                start = file["first"]
+            for row in batch.to_pylist():
+                start = row.pop("first")
+                file = TokenFile(**row)
+                filesystem, local = _open(file.path)
+                index = read_index(file)
                 with filesystem.open_input_stream(local) as source:
-                    for rows in np.array_split(index, max(1, len(index) // 1000)):
+                    for entries in np.array_split(index, max(1, len(index) // 1000)):
                         out = []
-                        for row in rows:
-                            size, crc = source.read(4), source.read(4)
-                            payload = source.read(int.from_bytes(size, "little"))
-                            sums = masked_crc(size).to_bytes(4, "little"), masked_crc(payload).to_bytes(4, "little")
-                            if sums != (crc, source.read(4)) or len(payload) != row["n_tokens"] * file["id_bytes"]:
-                                raise ValueError(f"damaged record at byte {row['offset']} of {file['path']}")
-                            ids = np.frombuffer(payload, f"<u{file['id_bytes']}").astype("<u4")
-                            doc_id = int(row["doc_id"]) if row["has_id"] else None
+                        for entry in entries:
+                            ids = read_ids(source, file, entry)
+                            doc_id = int(entry["doc_id"]) if entry["has_id"] else None
                             out.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes()), ids.view("<i4")))
                             start += len(ids)
                         columns = list(zip(*out))
@@ -200,7 +225,7 @@ def read_records(spark: SparkSession, files: list[TokenFile]) -> DataFrame:
                         names = ["doc_id", "start", "n_tokens", "ids_crc32", "ids"]
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    names = spark.createDataFrame(listed, "path string, id_bytes int, first long").repartition(len(listed))
+    names = spark.createDataFrame(listed, "path string, part int, n_tokens long, id_bytes int, first long").repartition(len(listed))
     return names.mapInArrow(read, schema)
 
 
