@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from harrow.functions.columns import sequential_dot
 from harrow.operators.indexing import dense_ids
+from harrow.plans.shipping import ship_package
 from harrow.plans.workspace import checkpoint_root
 
 # Id maps up to this many rows are broadcast into the ratings join.
@@ -110,15 +111,30 @@ def fold_in_users(
     user with many ratings is a partial sum in many tasks; each task then solves one small
     system for each user. Ratings of items without a vector count for nothing.
     """
-    width = item_vectors.agg(F.max(F.size("features"))).first()[0] or 0
-    above = [(i, j) for i in range(width) for j in range(i, width)]
+    width = _width(item_vectors)
     rated = ratings.where(F.col(rating_col).isNotNull()).groupBy(
-        F.col(user_col).cast("bigint").alias("user"), F.col(item_col).cast("bigint").alias("item")
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(rating_col).cast("double")).alias("total"))
-    known = item_vectors.select(F.col("id").alias("item"), F.col("features").cast("array<double>").alias("f"))
+        F.col(user_col).cast("bigint").alias("own"), F.col(item_col).cast("bigint").alias("other")
+    ).agg(F.count(F.lit(1)).cast("double").alias("weight"), F.sum(F.col(rating_col).cast("double")).alias("target"))
+    return _solve(rated, item_vectors, width, reg_param * np.eye(width))
+
+
+def _width(vectors: DataFrame) -> int:
+    return vectors.agg(F.max(F.size("features"))).first()[0] or 0
+
+
+def _solve(rated: DataFrame, vectors: DataFrame, width: int, common: np.ndarray) -> DataFrame:
+    """The vector (id, features) of every ``own`` id that fits its ratings by the vectors of the ``other`` side.
+
+    ``rated`` has own, other, weight and target; the vector solves (common + sum of weight f f') x = sum of
+    target f over the vectors f of its ratings.
+    """
+    if not width:
+        return rated.sparkSession.createDataFrame([], "id long, features array<double>")
+    above = [(i, j) for i in range(width) for j in range(i, width)]
+    known = vectors.select(F.col("id").alias("other"), F.col("features").cast("array<double>").alias("f"))
     f = F.col("f")
-    sums = [F.sum(F.col("n") * f[i] * f[j]) for i, j in above] + [F.sum(F.col("total") * f[i]) for i in range(width)]
-    equations = rated.join(known, "item").groupBy("user").agg(F.array(*sums).alias("sums"))
+    sums = [F.sum(F.col("weight") * f[i] * f[j]) for i, j in above] + [F.sum(F.col("target") * f[i]) for i in range(width)]
+    equations = rated.join(known, "other").groupBy("own").agg(F.array(*sums).alias("sums"))
 
     def solve(batches):
         rows, columns = np.array(above, np.int64).reshape(-1, 2).T
@@ -126,16 +142,58 @@ def fold_in_users(
             sums = batch.column("sums").flatten().to_numpy().reshape(batch.num_rows, -1)
             left = np.zeros((batch.num_rows, width, width))
             left[:, rows, columns] = left[:, columns, rows] = sums[:, : len(above)]
-            left += reg_param * np.eye(width)
-            vectors = np.linalg.solve(left, sums[:, len(above) :, None])[:, :, 0]
-            features = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), width).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("user"), features], ["id", "features"])
+            found = np.linalg.solve(left + common, sums[:, len(above) :, None])[:, :, 0]
+            features = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), width).cast(pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("own"), features], ["id", "features"])
 
-    if not width:
-        return ratings.sparkSession.createDataFrame([], "id long, features array<double>")
     return equations.mapInArrow(solve, "id long, features array<double>")
 
 
+def fit_weighted_factors(
+    ratings: DataFrame,
+    user_col: str = "userId",
+    item_col: str = "movieId",
+    rating_col: str = "rating",
+    rank: int = 10,
+    iterations: int = 6,
+    unobserved_weight: float = 0.05,
+    reg_param: float = 0.1,
+    seed: int = 42,
+) -> Factors:
+    """Weighted alternating least squares (Hu, Koren and Volinsky, 2008), over unrated pairs too.
+
+    Dot products approximate a pair's mean rating with weight 1, and 0 for every pair without a
+    rating with weight ``unobserved_weight``. The unrated pairs are never listed: their
+    share is one rank-by-rank matrix for all users, summed over the items' vectors, and
+    likewise for the items. Each half step joins the rated pairs to the other side's vectors and
+    sums the normal equations; a popular item is a partial sum in many tasks.
+    """
+    ship_package(ratings.sparkSession)
+    checkpoint_root(ratings.sparkSession)
+    # A pair whose ratings are all missing was seen, but says nothing in its favour.
+    rating = F.when(~F.isnan(rating_col), F.col(rating_col).cast("double"))
+    pairs = (
+        ratings.groupBy(F.col(user_col).cast("bigint").alias("user"), F.col(item_col).cast("bigint").alias("item"))
+        .agg(F.coalesce(F.avg(rating), F.lit(0.0)).alias("target"))
+        .checkpoint()
+    )
+    chance = lambda k: F.pmod(F.xxhash64(F.lit(seed), F.lit(k), "item"), F.lit(1 << 20)) / float(1 << 20)
+    items = pairs.select("item").distinct().select(F.col("item").alias("id"), F.array(*[chance(k) for k in range(rank)]).alias("features"))
+    above = [(i, j) for i in range(rank) for j in range(rank)]
+
+    def half_step(own: str, other: str, vectors: DataFrame) -> DataFrame:
+        f = F.col("features")
+        products = vectors.agg(*[F.sum(f[i] * f[j]) for i, j in above]).first()
+        everyone = np.array([v or 0.0 for v in products]).reshape(rank, rank)
+        rated = pairs.select(F.col(own).alias("own"), F.col(other).alias("other"), F.lit(1 - unobserved_weight).alias("weight"), "target")
+        return _solve(rated, vectors, rank, unobserved_weight * everyone + reg_param * np.eye(rank)).checkpoint()
+
+    for _ in range(iterations):
+        users = half_step("user", "item", items)
+        items = half_step("item", "user", users)
+    return Factors(users=half_step("user", "item", items), items=items, rank=rank)
+
+
 def score_ratings(
     ratings: DataFrame,
     user_vectors: DataFrame,

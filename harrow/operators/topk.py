@@ -1,6 +1,6 @@
 """Top-k items per user by dot product of factor vectors.
 
-Every user is scored against every item; no normalisation, nothing excluded.
+Every user is scored against every item; no normalisation, nothing excluded but the pairs the caller names.
 Ties (equal scores) go to the lower item id. Scores are double-precision dot
 products summed left to right over the dimensions.
 
@@ -46,17 +46,22 @@ def exact_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     return acc
 
 
-def top_k_block(user_ids: np.ndarray, users: np.ndarray, item_ids: np.ndarray, items: np.ndarray, k: int):
-    """(user_id, rank, item_id, score) arrays for the k best items of one block per user."""
+def top_k_block(user_ids: np.ndarray, users: np.ndarray, item_ids: np.ndarray, items: np.ndarray, k: int, without=None):
+    """(user_id, rank, item_id, score) arrays for the k best items of one block per user.
+
+    ``without``, if given, holds rows of users and of items; these pairs are left out.
+    """
     m = items.shape[0]
     kk = min(k, m)
     if kk == 0 or users.shape[0] == 0:
         empty = np.array([], dtype=np.int64)
         return empty, empty.astype(np.int32), empty, np.array([], dtype=np.float64)
     scores = users @ items.T
+    if without is not None:
+        scores[without] = -np.inf
     kth = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1]
     slack = TIE_TOLERANCE * np.maximum(np.abs(kth), 1.0)
-    rows, cols = np.nonzero(scores >= (kth - slack)[:, None])
+    rows, cols = np.nonzero((scores >= (kth - slack)[:, None]) & (scores > -np.inf))
     exact = exact_scores(users[rows], items[cols])
     order = np.lexsort((item_ids[cols], -exact, rows))
     rows, cols, exact = rows[order], cols[order], exact[order]
@@ -82,12 +87,22 @@ def _exact_scorer(block: pa.Table, k: int, width: int):
     """Scores Arrow batches of users against every item of the block."""
     item_ids, items = _ids(block["id"]), _vectors(block["f"].combine_chunks(), width)
     chunk = max(1, CELLS_PER_CHUNK // max(1, items.shape[0]))
+    order = np.argsort(item_ids)
+
+    def known_pairs(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of users and of items for the lists of item ids, as far as the block has them."""
+        wanted = lists.flatten().to_numpy(zero_copy_only=False)
+        users = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        at = np.minimum(np.searchsorted(item_ids, wanted, sorter=order), len(order) - 1)
+        found = item_ids[order[at]] == wanted
+        return users[found], order[at[found]]
 
     def run(batches):
         for batch in batches:
             ids, vecs = _ids(batch.column("id")), _vectors(batch.column("f"), width)
             for s in range(0, len(ids), chunk):
-                yield _result(*top_k_block(ids[s : s + chunk], vecs[s : s + chunk], item_ids, items, k))
+                without = known_pairs(batch.column("without").slice(s, chunk)) if "without" in batch.schema.names else None
+                yield _result(*top_k_block(ids[s : s + chunk], vecs[s : s + chunk], item_ids, items, k, without))
 
     return run
 
@@ -144,11 +159,19 @@ def top_k_by_dot_product(
     user_id: str = "id",
     item_id: str = "id",
     features: str = "features",
+    without: DataFrame | None = None,
 ) -> DataFrame:
-    """(user_id, rank, item_id, score): each user's k best items, rank 1 first."""
+    """(user_id, rank, item_id, score): each user's k best items, rank 1 first.
+
+    ``without`` has pairs (user_id, item_id) that are not listed, such as what a user knows already.
+    """
     ship_package(users.sparkSession)
     vectors = _factors(items, item_id, features)
-    return _search(_factors(users, user_id, features), vectors, *_size(vectors), k, _exact_scorer)
+    wanted = _factors(users, user_id, features)
+    if without is not None:
+        lists = without.groupBy(F.col("user_id").cast("bigint").alias("id")).agg(F.collect_set(F.col("item_id").cast("bigint")).alias("without"))
+        wanted = wanted.join(lists, "id", "left").withColumn("without", F.coalesce("without", F.array().cast("array<bigint>")))
+    return _search(wanted, vectors, *_size(vectors), k, _exact_scorer)
 
 
 # -- approximate top-k by an inverted file over item clusters -------------------------------------

@@ -7,7 +7,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrow.models.factorization import Factors, fit_factors, fold_in_users, rmse_summary, score_ratings
+from harrow.models.factorization import (
+    Factors,
+    fit_factors,
+    fit_weighted_factors,
+    fold_in_users,
+    rmse_summary,
+    score_ratings,
+)
 from harrow.operators.split import train_eval
 from harrow.operators.topk import top_k_by_dot_product
 from harrow.plans.workspace import join_path, new_work_dir
@@ -92,6 +99,15 @@ def new_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_by_dot_product(fold_in_users(new, items), items, TOP_K)
 
 
+def unseen_title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten titles that each user has not rated in the train part, from factors that weigh unrated pairs too."""
+    train, _ = train_eval(read_table(spark, data_dir, "ratings"), ["userId", "movieId"], seed=42, train_fraction=0.8)
+    factors = save_factors(fit_weighted_factors(train, rank=RANK), new_work_dir(spark, "unseen_title_recommendations"))
+    rated = train.select(F.col("userId").alias("user_id"), F.col("movieId").alias("item_id"))
+    top = top_k_by_dot_product(factors.users, factors.items, TOP_K, without=rated)
+    return top.select(F.col("user_id").alias("userId"), "rank", F.col("item_id").alias("movieId"), "score")
+
+
 LIKED_RATING = 4.0
 
 

@@ -8,6 +8,7 @@ tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harrow.operators.sparse_rows import (
     INDICES_FOR_KEYS,
@@ -42,6 +43,24 @@ def ratings_train_eval_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(ratings, ["userId", "movieId"], seed=42, train_fraction=0.8)
 
 
+def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current rating of every title: the one with the latest event time.
+
+    A rating without a time is older than any other. Of equal times the last to land counts, then the higher
+    rating. One partial aggregate: a pair rated thousands of times is one row for each task.
+    """
+    latest = F.max(F.struct("timestamp", "ingested_at", "rating")).alias("latest")
+    return read_table(spark, data_dir, "ratings").groupBy("userId", "movieId").agg(latest).select(
+        "userId", "movieId", "latest.rating", "latest.timestamp"
+    )
+
+
+CURRENT_RATINGS_SQL = """
+SELECT userId, movieId, rating, "timestamp" FROM ratings
+QUALIFY row_number() OVER (PARTITION BY userId, movieId
+                           ORDER BY "timestamp" DESC NULLS LAST, ingested_at DESC, rating DESC) = 1
+"""
+
 INTERACTION_PROJECTION_SQL = """
 SELECT CAST(userId AS BIGINT) AS keys, CAST(movieId AS BIGINT) AS indices,
        CAST(rating AS FLOAT) AS "values"

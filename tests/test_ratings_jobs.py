@@ -96,3 +96,9 @@ def test_hot_keys_are_split_and_rows_stay_whole(spark, sf001):
     split = sparse_rows(triples, KEYS_FOR_INDICES)
     plain = sparse_rows(triples, KEYS_FOR_INDICES, split_hot_keys=False)
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_current_ratings_match_duckdb(spark, data_root):
+    for sf in ("sf0.001", "odd"):
+        d = f"{data_root}/{sf}"
+        assert_same(rj.current_ratings(spark, d), duck(d), rj.CURRENT_RATINGS_SQL)
