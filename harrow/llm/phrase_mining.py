@@ -10,12 +10,14 @@ its parts are.
 Relations are stored as blocks, each the sorted occurrences in a few megabytes of text of one
 language, with its distinct phrases. A block merges on its own; counting and the semi-join are
 Spark joins over the distinct phrases of blocks. So a phrase that a third of all texts share
-costs one row for each block. Those joins use 64-bit keys of the phrases, which can only let
-too many through; what is left is counted by the phrases themselves.
+costs one entry for each block. The semi-join uses short keys of the phrases, sent in compressed
+runs; equal keys can only let too many through, and what is left is counted by the
+phrases themselves.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from harrow.llm.exchange import decode_gaps, encode_gaps
 from harrow.llm.text_arrays import LOWER, byte_sums, find_words, mix, pieces, range_hashes
 from harrow.plans.shipping import ship_package
 from harrow.plans.workspace import join_path, new_work_dir
@@ -38,8 +41,11 @@ BLOCK_BYTES = 8 << 20
 RELATION = "lang string, block long, places binary, groups binary, phrases binary, last_words binary, counts binary"
 NAMES = ["lang", "block", "places", "groups", "phrases", "last_words", "counts"]
 #: Two phrases with one key may let each other through, so the keys can be short.
-KEY_BITS = 48
-KEYS = "key long, of_block long, group int, n long"
+KEY_BITS = 40
+#: Keys that the counting of one range takes at a time, on average at most.
+RANGE_KEYS = 1_000_000
+KEYS = "range int, of_block long, n int, keys binary, counts binary"
+LEFT = "of_block long, range int, n int, left binary"
 
 #: Bytes that end a piece of text; no phrase goes across them.
 ENDS_PIECE = np.zeros(256, bool)
@@ -158,32 +164,87 @@ def merge(r: Relation) -> Merged:
     return Merged(r.places[meets], groups, pairs // size, pairs % size, counts)
 
 
-def _keys(longer: bool):
-    """The key and count of every distinct phrase of a block: its own phrases, or the next longer ones."""
+def _block_keys(r: Relation, longer: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted keys of a block's distinct phrases (its own, or the next longer ones), their order, and their counts."""
+    keys, counts = _string_keys(r.phrases), r.counts
+    if longer:
+        m = merge(r)
+        keys, counts = mix(keys[m.first] * np.uint64(3) + _string_keys(r.last_words)[m.second]), m.counts
+    keys = mix(keys ^ _string_keys(pa.array([r.lang]))[0]) >> np.uint64(64 - KEY_BITS)
+    order = np.argsort(keys, kind="stable")
+    return keys[order], order, counts[order]
+
+
+def _first_key(number: int, ranges: int) -> np.uint64:
+    return np.uint64(-(-(number << KEY_BITS) // ranges))
+
+
+def _gap_bytes(n: int, ranges: int) -> int:
+    """Whole bytes that hold most gaps between ``n`` keys of a range; what goes beyond is coded in unary."""
+    return max(0, math.ceil((math.log2((1 << KEY_BITS) / ranges / n) - 1) / 8))
+
+
+def _keys(longer: bool, ranges: int):
+    """Every block sends each range of keys one row: its keys there as compressed gaps, and their counts.
+
+    Ranges without a key get no row, so there are never more rows than keys.
+    """
 
     def run(batches):
         for batch in batches:
             for r in read_relations(batch):
-                keys, counts = _string_keys(r.phrases), r.counts
-                if longer:
-                    m = merge(r)
-                    keys, counts = mix(keys[m.first] * np.uint64(3) + _string_keys(r.last_words)[m.second]), m.counts
-                keys = (mix(keys ^ _string_keys(pa.array([r.lang]))[0]) >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+                keys, _, counts = _block_keys(r, longer)
+                if not len(keys):
+                    continue
+                of = (keys * np.uint64(ranges)) >> np.uint64(KEY_BITS)
+                firsts = np.flatnonzero(np.diff(of, prepend=np.uint64(ranges)))
+                cuts = [*firsts.tolist(), len(keys)]
+                spans = list(zip(cuts, cuts[1:]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(np.full(len(keys), r.block)), pa.array(np.arange(len(keys), dtype=np.int32)), pa.array(counts, pa.int64())],
-                    ["key", "of_block", "group", "n"],
+                    [
+                        pa.array(of[firsts].astype(np.int32)),
+                        pa.array(np.full(len(spans), r.block)),
+                        pa.array([b - a for a, b in spans], pa.int32()),
+                        pa.array(
+                            [encode_gaps(keys[a:b] - _first_key(int(of[a]), ranges), _gap_bytes(b - a, ranges)) for a, b in spans],
+                            pa.binary(),
+                        ),
+                        pa.array([packed(counts[a:b]) for a, b in spans], pa.binary()),
+                    ],
+                    ["range", "of_block", "n", "keys", "counts"],
                 )
 
     return run
 
 
+def _frequent_keys(min_count: int, ranges: int):
+    """Add up the counts of a range over all blocks; each block learns which of its keys are frequent, as bits."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        sizes = rows["n"].to_numpy()
+        keys = np.concatenate([decode_gaps(k, n, _gap_bytes(n, ranges)) for k, n in zip(rows["keys"].to_pylist(), sizes.tolist())])
+        counts = np.concatenate([unpacked(c) for c in rows["counts"].to_pylist()])
+        order = np.argsort(keys, kind="stable")
+        new = np.diff(keys[order], prepend=keys[order[0]] + np.uint64(1)) != 0
+        totals = np.add.reduceat(counts[order], np.flatnonzero(new))
+        often = np.empty(len(keys), bool)
+        often[order] = totals[np.cumsum(new) - 1] >= min_count
+        ends = np.cumsum(sizes).tolist()
+        bits = [np.packbits(often[b - n : b]).tobytes() for b, n in zip(ends, sizes.tolist())]
+        return pa.table([rows["of_block"], rows["range"], rows["n"], pa.array(bits, pa.binary())], ["of_block", "range", "n", "left"])
+
+    return run
+
+
 def _semi_join(longer: bool):
     """The occurrences of the phrases that are left, and only these phrases."""
 
     def run(rows: pa.Table, left: pa.Table) -> pa.Table:
         out = []
         for r in read_relations(rows):
-            kept = np.sort(left["group"].to_numpy())
+            answers = sorted(zip(left["range"].to_pylist(), left["n"].to_pylist(), left["left"].to_pylist()))
+            often = np.concatenate([np.unpackbits(np.frombuffer(bits, np.uint8), count=n) for _, n, bits in answers] or [np.zeros(0)])
+            kept = np.sort(_block_keys(r, longer)[1][often.astype(bool)])
             places, groups, counts = r.places, r.groups, r.counts
             if longer:
                 places, groups, first, second, counts = merge(r)
@@ -234,11 +295,15 @@ def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> tuple[
 
     relation = stored(texts.mapInArrow(_words, RELATION), "words")
     sizes = relation.mapInArrow(_sizes, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
+    # There are no more distinct phrases than words.
+    ranges = math.ceil((sizes.agg(F.sum("n")).first()[0] or 0) / RANGE_KEYS) or 1
     found = []
     for length in range(1, max_words + 1):
-        keys = relation.mapInArrow(_keys(length > 1), KEYS)
-        total = F.sum("n").over(Window.partitionBy("key"))
-        left = keys.withColumn("total", total).where(F.col("total") >= min_count).select("of_block", "group")
+        left = (
+            relation.mapInArrow(_keys(length > 1, ranges), KEYS)
+            .groupBy("range")
+            .applyInArrow(_frequent_keys(min_count, ranges), LEFT)
+        )
         joined = relation.groupBy("block").cogroup(left.groupBy("of_block")).applyInArrow(_semi_join(length > 1), RELATION)
         relation = stored(joined, f"occurrences-{length}")
         counted = relation.mapInArrow(_counts, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))

@@ -52,6 +52,7 @@ def made_up_rows():
 @pytest.mark.parametrize("max_words, top, block_bytes", [(3, 2000, 8 << 20), (3, 7, 500), (4, 2000, 2000)])
 def test_collocations_match_brute_force(spark, monkeypatch, max_words, top, block_bytes):
     monkeypatch.setattr(phrase_mining._words, "__defaults__", (block_bytes,))
+    monkeypatch.setattr(phrase_mining, "RANGE_KEYS", block_bytes)
     rows = made_up_rows()
     docs = spark.createDataFrame([(t, lang, "p", 1, 2, 0.5) for t, lang in rows], SCHEMA).repartition(3)
     found = collocations(docs, max_words=max_words, top=top).collect()
