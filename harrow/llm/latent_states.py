@@ -169,7 +169,7 @@ def _count_states(p: Parameters):
             small = np.concatenate([total.start, total.later, total.move.ravel()])
             blocks = [small, *[total.emit[k : k + ROW_CLASSES].ravel() for k in range(0, CLASSES + 1, ROW_CLASSES)]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())], ["block", "counts"]
+                [pa.array(range(len(blocks)), pa.int32()), pa.array([b.astype(np.float32).tobytes() for b in blocks], pa.binary())], ["block", "counts"]
             )
 
     return run
@@ -180,7 +180,7 @@ def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> It
     total = 0.0
     for batch in batches:
         for counts in batch.column("counts"):
-            total = total + np.frombuffer(counts.as_buffer(), np.float64)
+            total = total + np.frombuffer(counts.as_buffer(), np.float32).astype(np.float64)
     yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["block", "counts"])
 
 
