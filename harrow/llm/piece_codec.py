@@ -31,6 +31,8 @@ from harrow.sources.tables import read_table
 
 SPACE = "▁"
 BATCH_BYTES = 2 << 20
+#: Distinct units whose ids a worker keeps, about 60 bytes each.
+UNITS = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 NEVER = np.int64(1 << 40)
 
@@ -135,7 +137,7 @@ class Encoder:
         self.model = model
         self.longest = int(model.lengths.max())
         self.powers = _powers(2 * self.longest + 1)
-        self.index = WordIndex(self._learn, keep=lambda numbers: self.ids.keep(numbers))
+        self.index = WordIndex(self._learn, UNITS, keep=lambda numbers: self.ids.keep(numbers))
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
         """Ids of the pieces with these string hashes; -1 where there is none."""

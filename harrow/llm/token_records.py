@@ -36,6 +36,8 @@ from harrow.sources.tables import read_table
 
 INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n_tokens", "<u4"), ("has_id", "<u4")])
 FILE_BYTES = 16 << 20
+#: Distinct units whose ids a worker keeps, about 60 bytes each.
+UNITS = 1 << 20
 
 
 def masked_crc(data: bytes) -> int:
@@ -75,7 +77,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.index = WordIndex(self._learn, keep=lambda numbers: self.ids.keep(numbers))
+        self.index = WordIndex(self._learn, UNITS, keep=lambda numbers: self.ids.keep(numbers))
 
     def _learn(self, units: list[bytes], fresh: bool) -> None:
         if fresh:
