@@ -2,32 +2,21 @@
 
 ``approximate_distinct`` counts distinct values with HyperLogLog sketches.
 
-``frequent_tokens`` finds heavy hitters with a bounded count error using
-mergeable Misra–Gries summaries (Misra and Gries, 1982; Agarwal et al.,
-*Mergeable Summaries*, 2012): each task counts its own tokens and keeps at most
-``k = ceil(1 / eps)`` counters per column, subtracting the (k+1)-th largest count
-whenever it has more. Summaries are summed per token by a Spark aggregate. Each
-estimate undercounts by at most the sum of the subtractions, which is at most
-``N / (k + 1) <= eps * N``. Reporting every token whose estimate reaches
-``(phi - eps) * N`` therefore returns every token with true count at least
-``phi * N`` and none below ``(phi - eps) * N``. Only the summaries (at most k
-rows per column per task) are shuffled, however many distinct tokens exist.
+``frequent_tokens`` finds heavy hitters with a bounded count error by one built-in
+frequent-items sketch for each column. A sketch with room for m counters never
+undercounts and overcounts by at most 3.5 / m of all tokens, so m follows from the
+error allowed, and memory doesn't depend on how many distinct tokens exist.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harrow.functions.columns import is_token
-from harrow.plans.shipping import ship_package
-
-SUMMARY_SCHEMA = "column_name string, token string, count bigint, decrement bigint, n bigint"
-
 
 SKETCH_BITS = 16  # 2^16 registers: a standard error of about 0.4%
 
@@ -54,69 +43,25 @@ def approximate_distinct(df: DataFrame, named: Sequence[tuple[str, Column]]) ->
     return sketches.select(F.inline(F.array(*estimates)))
 
 
-def _reduce(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
-    """Keep at most k counters: subtract the (k+1)-th largest count from all, drop non-positive."""
-    if len(counts) <= k:
-        return counts, 0
-    cut = int(counts.nlargest(k + 1).iloc[-1])
-    kept = counts - cut
-    return kept[kept > 0], cut
-
-
-def _summaries(columns: Sequence[str], k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = {c: pd.Series(dtype="int64") for c in columns}
-        dec = {c: 0 for c in columns}
-        seen = {c: 0 for c in columns}
-        for pdf in batches:
-            for c in columns:
-                tokens = pdf[c].dropna()
-                seen[c] += len(tokens)
-                if tokens.empty:
-                    continue
-                merged = counts[c].add(tokens.value_counts(), fill_value=0).astype("int64")
-                if len(merged) > 4 * k:
-                    merged, cut = _reduce(merged, k)
-                    dec[c] += cut
-                counts[c] = merged
-        for c in columns:
-            final, cut = _reduce(counts[c], k)
-            dec[c] += cut
-            yield pd.DataFrame(
-                {
-                    "column_name": c,
-                    "token": final.index.astype(str),
-                    "count": final.values.astype("int64"),
-                    "decrement": dec[c],
-                    "n": seen[c],
-                }
-            )
-            # One row per column carries the totals even when no counter survives.
-            yield pd.DataFrame({"column_name": [c], "token": [None], "count": [0], "decrement": [dec[c]], "n": [seen[c]]})
-
-    return run
-
-
 def frequent_tokens(df: DataFrame, columns: Sequence[str], phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
-    """(column_name, token, approx_count) for every token whose estimate reaches (phi - eps) * N."""
+    """(column_name, token, approx_count): all tokens of at least phi * N rows, none below (phi - eps) * N.
+
+    N is the column's number of tokens; counts are at most eps * N too high.
+    """
     if not 0 < eps < phi:
         raise ValueError("need 0 < eps < phi")
-    k = math.ceil(1.0 / eps)
-    ship_package(df.sparkSession)
-    tokens = df.select(*[F.when(is_token(c), F.col(c)).alias(c) for c in columns])
-    summaries = tokens.mapInPandas(_summaries(list(columns), k), SUMMARY_SCHEMA)
-    totals = (
-        summaries.where(F.col("token").isNull())
-        .groupBy("column_name")
-        .agg(F.sum("n").alias("n_tokens"))
-    )
-    estimates = (
-        summaries.where(F.col("token").isNotNull())
-        .groupBy("column_name", "token")
-        .agg(F.sum("count").alias("approx_count"))
+    # The sketch has a power of two of counters and uses three quarters of them.
+    tracked = 3 * 2 ** max(3, math.ceil(math.log2(3.5 / eps))) // 4
+    most = math.ceil(1 / (phi - eps))
+    tokens = df.select(*[F.when(is_token(c), F.col(c).cast("string")).alias(f"t{n}") for n, c in enumerate(columns)])
+    sketches = tokens.agg(
+        *[F.count(f"t{n}").alias(f"n{n}") for n in range(len(columns))],
+        *[F.expr(f"approx_top_k(t{n}, {most}, {tracked}) FILTER (WHERE t{n} IS NOT NULL)").alias(f"top{n}") for n in range(len(columns))],
     )
+    found = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{n}").alias("n"), F.col(f"top{n}").alias("top")) for n, c in enumerate(columns)])
     return (
-        estimates.join(F.broadcast(totals), "column_name")
-        .where(F.col("approx_count") >= F.lit(phi - eps) * F.col("n_tokens"))
-        .select("column_name", "token", F.col("approx_count").cast("bigint").alias("approx_count"))
+        sketches.select(F.inline(found))
+        .select("column_name", "n", F.inline("top"))
+        .where(F.col("count") >= F.lit(phi) * F.col("n"))
+        .select("column_name", F.col("item").alias("token"), F.col("count").alias("approx_count"))
     )

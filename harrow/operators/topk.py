@@ -1,12 +1,13 @@
 """Top-k items per user by dot product of factor vectors.
 
-Every user is scored against every item; no normalisation, nothing excluded but the pairs the caller names.
+All items count for every user; no normalisation, nothing excluded but the pairs the caller names.
 Ties (equal scores) go to the lower item id. Scores are double-precision dot
 products summed left to right over the dimensions.
 
 Plan: an item table under ``BLOCK_BYTES`` is broadcast, and users stream past it in
-tasks that multiply an Arrow batch of user vectors by it with NumPy, keep the k
-best per user, and re-score those candidates exactly. A larger catalogue is hashed
+tasks that multiply Arrow batches of user vectors by the items, longest items first. A
+user leaves the search once no item left is long enough to reach the k best; these
+are then re-scored exactly. A larger catalogue is hashed
 into blocks of that size, and the users into parts; each task scores one part
 against one block, and a window merges at most blocks * k candidates per user. Only
 a broadcast catalogue passes through the Spark driver, and no pair table is built.
@@ -15,7 +16,6 @@ a broadcast catalogue passes through the Spark driver, and no pair table is buil
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +27,12 @@ from harrow.sources.tables import spread
 
 # Largest block of items, or part of the users, that a scoring task holds, in bytes of float64 vectors.
 BLOCK_BYTES = 64 * 1024 * 1024
-# Score-matrix cells per NumPy product, bounding task memory (8 bytes each).
-CELLS_PER_CHUNK = 4_000_000
+# Users and items in one matrix product: 32 MB of scores.
+USERS_PER_STEP = 4096
+ITEMS_PER_STEP = 1024
 # Scores closer than this (relative) to the k-th best are re-scored exactly.
 TIE_TOLERANCE = 1e-9
 
-# Items from which k-means learns each cluster, on average, in large catalogues.
-ITEMS_PER_LIST = 128
-
 RESULT_SCHEMA = "user_id bigint, rank int, item_id bigint, score double"
 
 
@@ -46,34 +44,76 @@ def exact_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     return acc
 
 
-def top_k_block(user_ids: np.ndarray, users: np.ndarray, item_ids: np.ndarray, items: np.ndarray, k: int, without=None):
-    """(user_id, rank, item_id, score) arrays for the k best items of one block per user.
+def _candidates(users: np.ndarray, items: np.ndarray, k: int, without, exact: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of users and of items for every pair that can be among the user's k best.
+
+    ``items`` come longest first. No item can score above ``|u| * |item|``, so a user is done as soon as the
+    longest item left is too short to reach the k-th best score. If not ``exact``, the best cosine among the first
+    items stands in for the highest possible one, which ends the search earlier.
+    """
+    lengths, norms = np.linalg.norm(users, axis=1), np.linalg.norm(items, axis=1)
+    best = np.full((len(users), k), -np.inf)
+    cosine = np.ones(len(users))
+    searching = np.arange(len(users))
+    found = []
+    for start in range(0, len(items), ITEMS_PER_STEP):
+        kth = best[searching].min(axis=1)
+        within = lengths[searching] * cosine[searching] * norms[start] >= kth - _slack(kth)
+        searching, kth = searching[within], kth[within]
+        if not len(searching):
+            break
+        step = items[start : start + ITEMS_PER_STEP]
+        scores = users[searching] @ step.T
+        if without is not None:
+            of, item = (rows[(without[1] >= start) & (without[1] < start + len(step))] for rows in without)
+            at = np.minimum(np.searchsorted(searching, of), len(searching) - 1)
+            known = searching[at] == of
+            scores[at[known], item[known] - start] = -np.inf
+        if start == 0:
+            if not exact:
+                highest = (scores / np.maximum(norms[: len(step)], np.finfo(float).tiny)).max(axis=1)
+                cosine = np.clip(highest / np.maximum(lengths, np.finfo(float).tiny), 0, 1)
+            if len(step) > k:
+                kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
+        at, item = np.nonzero((scores >= (kth - _slack(kth))[:, None]) & (scores > -np.inf))
+        if not len(at):
+            continue
+        hits = scores[at, item]
+        found.append((searching[at], item + start, hits))
+        order = np.lexsort((-hits, at))
+        rank = np.arange(len(at)) - np.searchsorted(at, at)
+        top = rank < k
+        better = np.full((len(searching), k), -np.inf)
+        better[at[top], rank[top]] = hits[order][top]
+        changed = np.unique(at)
+        both = np.concatenate([best[searching[changed]], better[changed]], axis=1)
+        best[searching[changed]] = -np.partition(-both, k - 1, axis=1)[:, :k]
+    if not found:
+        return np.array([], dtype=np.int64), np.array([], dtype=np.int64)
+    rows, cols, scores = (np.concatenate(part) for part in zip(*found))
+    kth = best.min(axis=1)
+    keep = scores >= (kth - _slack(kth))[rows]
+    return rows[keep], cols[keep]
+
+
+def _slack(kth: np.ndarray) -> np.ndarray:
+    return TIE_TOLERANCE * np.maximum(np.abs(kth), 1.0)
+
+
+def top_k_block(
+    user_ids: np.ndarray, users: np.ndarray, item_ids: np.ndarray, items: np.ndarray, k: int, without=None, exact: bool = True
+):
+    """(user_id, rank, item_id, score) arrays for the k best items of one block per user; items come longest first.
 
     ``without``, if given, holds rows of users and of items; these pairs are left out.
     """
-    m = items.shape[0]
-    kk = min(k, m)
-    if kk == 0 or users.shape[0] == 0:
-        empty = np.array([], dtype=np.int64)
-        return empty, empty.astype(np.int32), empty, np.array([], dtype=np.float64)
-    scores = users @ items.T
-    if without is not None:
-        scores[without] = -np.inf
-    kth = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1]
-    slack = TIE_TOLERANCE * np.maximum(np.abs(kth), 1.0)
-    rows, cols = np.nonzero((scores >= (kth - slack)[:, None]) & (scores > -np.inf))
-    exact = exact_scores(users[rows], items[cols])
-    order = np.lexsort((item_ids[cols], -exact, rows))
-    rows, cols, exact = rows[order], cols[order], exact[order]
-    starts = np.searchsorted(rows, np.arange(users.shape[0]))
-    rank = np.arange(rows.shape[0]) - starts[rows]
-    keep = rank < kk
-    return (
-        user_ids[rows[keep]].astype(np.int64),
-        (rank[keep] + 1).astype(np.int32),
-        item_ids[cols[keep]].astype(np.int64),
-        exact[keep],
-    )
+    rows, cols = _candidates(users, items, min(k, len(items)), without, exact) if len(items) else (np.array([], dtype=np.int64),) * 2
+    scores = exact_scores(users[rows], items[cols])
+    order = np.lexsort((item_ids[cols], -scores, rows))
+    rows, cols, scores = rows[order], cols[order], scores[order]
+    rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    keep = rank < k
+    return user_ids[rows[keep]], (rank[keep] + 1).astype(np.int32), item_ids[cols[keep]], scores[keep]
 
 
 def _vectors(column: pa.Array, width: int) -> np.ndarray:
@@ -83,10 +123,11 @@ def _vectors(column: pa.Array, width: int) -> np.ndarray:
     return flat.reshape(len(column), width)
 
 
-def _exact_scorer(block: pa.Table, k: int, width: int):
-    """Scores Arrow batches of users against every item of the block."""
+def _scorer(block: pa.Table, k: int, width: int, exact: bool):
+    """Searches the block's items for the best of every user in Arrow batches."""
     item_ids, items = _ids(block["id"]), _vectors(block["f"].combine_chunks(), width)
-    chunk = max(1, CELLS_PER_CHUNK // max(1, items.shape[0]))
+    longest_first = np.argsort(-np.linalg.norm(items, axis=1), kind="stable")
+    item_ids, items = item_ids[longest_first], items[longest_first]
     order = np.argsort(item_ids)
 
     def known_pairs(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,9 +141,10 @@ def _exact_scorer(block: pa.Table, k: int, width: int):
     def run(batches):
         for batch in batches:
             ids, vecs = _ids(batch.column("id")), _vectors(batch.column("f"), width)
-            for s in range(0, len(ids), chunk):
-                without = known_pairs(batch.column("without").slice(s, chunk)) if "without" in batch.schema.names else None
-                yield _result(*top_k_block(ids[s : s + chunk], vecs[s : s + chunk], item_ids, items, k, without))
+            for s in range(0, len(ids), USERS_PER_STEP):
+                e = s + USERS_PER_STEP
+                without = known_pairs(batch.column("without").slice(s, USERS_PER_STEP)) if "without" in batch.schema.names else None
+                yield _result(*top_k_block(ids[s:e], vecs[s:e], item_ids, items, k, without, exact))
 
     return run
 
@@ -126,16 +168,18 @@ def _size(items: DataFrame) -> tuple[int, int]:
     return row[0], row[1] or 0
 
 
-def _search(users: DataFrame, items: DataFrame, n_items: int, width: int, k: int, scorer) -> DataFrame:
-    """The k best items of every user; ``scorer(block, k, width)`` gets the items as an Arrow table."""
+def _search(users: DataFrame, items: DataFrame, k: int, exact: bool) -> DataFrame:
+    """The k best items of every user."""
     spark = users.sparkSession
+    ship_package(spark)
+    n_items, width = _size(items)
     if n_items == 0:
         return spark.createDataFrame([], RESULT_SCHEMA)
     row_bytes = width * 8 + 16
     blocks = math.ceil(n_items * row_bytes / BLOCK_BYTES)
     if blocks <= 1:
         shared = spark.sparkContext.broadcast(items.toArrow())
-        return spread(users).mapInArrow(lambda batches: scorer(shared.value, k, width)(batches), RESULT_SCHEMA)
+        return spread(users).mapInArrow(lambda batches: _scorer(shared.value, k, width, exact)(batches), RESULT_SCHEMA)
 
     parts = math.ceil(users.count() * row_bytes / BLOCK_BYTES) or 1
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -144,7 +188,7 @@ def _search(users: DataFrame, items: DataFrame, n_items: int, width: int, k: int
     right = items.withColumn("block", dealt(blocks)).withColumn("part", every(parts))
 
     def score(some_users: pa.Table, block: pa.Table) -> pa.Table:
-        found = scorer(block, k, width)(some_users.to_batches()) if len(block) else []
+        found = _scorer(block, k, width, exact)(some_users.to_batches()) if len(block) else []
         return pa.Table.from_batches([_result([], [], [], []), *found])
 
     best = left.groupBy("part", "block").cogroup(right.groupBy("part", "block")).applyInArrow(score, RESULT_SCHEMA)
@@ -165,111 +209,20 @@ def top_k_by_dot_product(
 
     ``without`` has pairs (user_id, item_id) that are not listed, such as what a user knows already.
     """
-    ship_package(users.sparkSession)
-    vectors = _factors(items, item_id, features)
     wanted = _factors(users, user_id, features)
     if without is not None:
         lists = without.groupBy(F.col("user_id").cast("bigint").alias("id")).agg(F.collect_set(F.col("item_id").cast("bigint")).alias("without"))
         wanted = wanted.join(lists, "id", "left").withColumn("without", F.coalesce("without", F.array().cast("array<bigint>")))
-    return _search(wanted, vectors, *_size(vectors), k, _exact_scorer)
-
-
-# -- approximate top-k by an inverted file over item clusters -------------------------------------
-
-def _cluster_scorer(block: pa.Table, k: int, width: int, probe_fraction: float | None):
-    """Scores Arrow batches of users against the most promising clusters of the block's items."""
-    _, cluster_of = np.unique(block["c"].to_numpy(), return_inverse=True)
-    order = np.argsort(cluster_of, kind="stable")
-    cluster_of, item_ids = cluster_of[order], _ids(block["id"])[order]
-    items = _vectors(block["f"].combine_chunks(), width)[order]
-    counts = np.bincount(cluster_of)
-    centroids = np.add.reduceat(items, np.cumsum(counts) - counts, axis=0) / counts[:, None] if len(items) else items
-    radii = np.zeros(len(counts))
-    np.maximum.at(radii, cluster_of, np.linalg.norm(items - centroids[cluster_of], axis=1))
-    share = 2 * len(counts) ** (-1 / 3) if probe_fraction is None else probe_fraction
-    probe = min(len(counts), max(1, math.ceil(share * len(counts))))
-    n_lists = centroids.shape[0]
-    starts = np.searchsorted(cluster_of, np.arange(n_lists))
-    ends = np.searchsorted(cluster_of, np.arange(n_lists), side="right")
-    sizes = ends - starts
-    kk = min(k, items.shape[0])
-
-    def run(batches):
-        for batch in batches:
-            if batch.num_rows == 0 or not len(items):
-                continue
-            ids, users = _ids(batch.column("id")), _vectors(batch.column("f"), width)
-            norms = np.linalg.norm(users, axis=1)
-            # No item of cluster c can score above u . centre_c + |u| * radius_c.
-            bound = users @ centroids.T + norms[:, None] * radii[None, :]
-            ranked = np.argsort(-bound, axis=1, kind="stable")
-            covered = np.cumsum(sizes[ranked], axis=1)
-            # Probe the best clusters, and more where they hold fewer than k items.
-            needed = np.maximum(probe, (covered < kk).sum(axis=1) + 1)
-            probed = np.zeros((len(ids), n_lists), dtype=bool)
-            rows = np.repeat(np.arange(len(ids)), n_lists).reshape(len(ids), n_lists)
-            take = np.arange(n_lists)[None, :] < needed[:, None]
-            probed[rows[take], ranked[take]] = True
-            cand_rows, cand_items = [], []
-            for c in range(n_lists):
-                if sizes[c] == 0:
-                    continue
-                who = np.nonzero(probed[:, c])[0]
-                if who.size == 0:
-                    continue
-                block = items[starts[c] : ends[c]]
-                scores = users[who] @ block.T
-                keep = min(kk, block.shape[0])
-                best = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
-                cand_rows.append(np.repeat(who, keep))
-                cand_items.append((best + starts[c]).ravel())
-            r = np.concatenate(cand_rows)
-            i = np.concatenate(cand_items)
-            exact = exact_scores(users[r], items[i])
-            o = np.lexsort((item_ids[i], -exact, r))
-            r, i, exact = r[o], i[o], exact[o]
-            first = np.searchsorted(r, np.arange(len(ids)))
-            rank = np.arange(r.shape[0]) - first[r]
-            sel = rank < kk
-            yield _result(ids[r[sel]], rank[sel] + 1, item_ids[i[sel]], exact[sel])
-
-    return run
+    return _search(wanted, _factors(items, item_id, features), k, exact=True)
 
 
 def approximate_top_k(
-    users: DataFrame,
-    items: DataFrame,
-    k: int = 10,
-    probe_fraction: float | None = None,
-    n_lists: int | None = None,
-    seed: int = 42,
-    user_id: str = "id",
-    item_id: str = "id",
-    features: str = "features",
+    users: DataFrame, items: DataFrame, k: int = 10, user_id: str = "id", item_id: str = "id", features: str = "features"
 ) -> DataFrame:
-    """About the k best items per user by dot product, scoring only a fraction of the catalogue.
-
-    Items are clustered with Spark ML k-means (about sqrt(n) clusters, learned from at
-    most ``ITEMS_PER_LIST`` items for each, then given to all items). No item of a
-    cluster can score above ``u . centre + |u| * radius``, so each user probes the
-    clusters with the highest such bound: the best ``probe_fraction`` of them (by
-    default 2 / m ** (1/3) of m clusters, as finer clusters need a smaller share), more
-    if they hold fewer than k items. The probed items are ranked by exact dot products;
-    only the candidate set is approximate. A catalogue of several blocks is probed in
-    each of them.
+    """About the k best items per user by dot product, usually after a fraction of the catalogue.
+
+    The exact search goes on while the longest item left could still matter if it pointed exactly the user's way. This
+    one expects no item to point closer to that way than the closest of the ``ITEMS_PER_STEP`` longest items, and stops
+    sooner. Scores are exact; only an unusually well aligned short item can be missed.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    ship_package(users.sparkSession)
-    vectors = _factors(items, item_id, features).withColumn("a", array_to_vector("f"))
-    n_items, width = _size(vectors)
-    lists = min(n_items, n_lists or max(1, round(math.sqrt(n_items))))
-    clustered = vectors.withColumn("c", F.lit(0))
-    if lists > 1:
-        share = lists * ITEMS_PER_LIST / n_items
-        learned = vectors if share >= 1 else vectors.sample(share, seed)
-        kmeans = KMeans(k=lists, seed=seed, featuresCol="a", predictionCol="c", maxIter=5, initMode="random")
-        clustered = kmeans.fit(learned).transform(vectors)
-    scorer = partial(_cluster_scorer, probe_fraction=probe_fraction)
-    return _search(_factors(users, user_id, features), clustered.select("id", "f", "c"), n_items, width, k, scorer)
+    return _search(_factors(users, user_id, features), _factors(items, item_id, features), k, exact=False)

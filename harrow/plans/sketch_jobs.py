@@ -41,7 +41,7 @@ def approximate_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approximate_top_k_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the ten best titles per user, probing the more promising half of the item clusters."""
+    """About the ten best titles per user, without scoring the whole catalogue for most."""
     return approximate_top_k(
         read_table(spark, data_dir, "user_factors"), read_table(spark, data_dir, "item_factors"), k=10
     )

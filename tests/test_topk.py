@@ -27,3 +27,27 @@ def test_empty_tables(spark):
     for search in (topk.top_k_by_dot_product, topk.approximate_top_k):
         assert search(some, none).count() == search(none, some).count() == 0
         assert [tuple(r) for r in search(some, some).collect()] == [(1, 1, 1, 5.0)]
+
+
+def test_search_ends_early_without_losing_items(spark, monkeypatch):
+    """Several steps of items whose lengths vary, repeated and zero vectors, and pairs left out."""
+    monkeypatch.setattr(topk, "ITEMS_PER_STEP", 16)
+    rng = np.random.default_rng(5)
+    users = rng.normal(size=(60, 6))
+    items = rng.normal(size=(500, 6)) * rng.pareto(2.0, size=(500, 1))
+    users[3], items[17], items[400] = 0.0, 0.0, items[2]
+    user_ids, item_ids = np.arange(60), np.arange(500)
+    order = np.argsort(-np.linalg.norm(items, axis=1), kind="stable")
+    scores = topk.exact_scores(np.repeat(users, 500, axis=0), np.tile(items, (60, 1))).reshape(60, 500)
+    left_out = (np.repeat(user_ids, 5), np.concatenate([np.argsort(-row)[:10:2] for row in scores]))
+    without = (left_out[0], np.argsort(order)[left_out[1]])
+    allowed = scores.copy()
+    allowed[left_out] = -np.inf
+    for pairs, table in ((None, scores), (without, allowed)):
+        got = topk.top_k_block(user_ids, users, item_ids[order], items[order], 10, pairs)
+        want = [(u, int(i)) for u in range(60) for i in np.lexsort((item_ids, -table[u]))[:10]]
+        assert list(zip(got[0].tolist(), got[2].tolist())) == want
+    scored = []
+    monkeypatch.setattr(topk, "exact_scores", lambda u, v: scored.append(len(u)) or (u * v).sum(axis=1))
+    topk.top_k_block(user_ids, users, item_ids[order], items[order], 10)
+    assert scored[0] < 60 * 60
