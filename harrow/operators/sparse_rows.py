@@ -108,6 +108,12 @@ def sparse_rows(
     return _rows(ordinary.unionByName(merged))
 
 
+def merge_sparse_rows(parts: DataFrame) -> DataFrame:
+    """One row for each key from rows that hold parts of its list; repeated pairs stay."""
+    run = F.arrays_zip(F.col("indices").alias("i"), F.col("values").alias("v"))
+    return _rows(parts.groupBy(F.col("keys")[0].alias("g")).agg(F.sort_array(F.flatten(F.collect_list(run))).alias("entries")))
+
+
 def explode_sparse_rows(rows: DataFrame, orientation: str = INDICES_FOR_KEYS) -> DataFrame:
     """Inverse of ``sparse_rows``: back to (keys, indices, values) triples."""
     exploded = rows.select(

@@ -3,8 +3,7 @@
 Inputs arrive as files in a landing folder: line records (file_name, line_no,
 line) for raw CSV and JSON-lines files, or typed rows for ratings. Every job
 reuses the batch operators on the stream, writes through an exactly-once sink
-(the file sink's commit log, or batch-id keyed writes that readers
-de-duplicate), and keeps its progress in a checkpoint folder, so a stopped job
+(the file sink's commit log, or one complete folder for each batch), and keeps its progress in a checkpoint folder, so a stopped job
 restarts where it left off without losing or repeating a line.
 
 Each ``start_*`` function starts the query with an ``availableNow`` trigger
@@ -14,19 +13,20 @@ waits for it and re-raises its error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from harrow.models.wide_deep import load_model, score
 from harrow.operators.feature_transform import FittedFeatureTransform
-from harrow.operators.sparse_rows import interaction_projection
+from harrow.operators.sparse_rows import interaction_projection, merge_sparse_rows, sparse_rows
 from harrow.operators.wide_deep import assemble
-from harrow.plans.workspace import join_path
+from harrow.plans.workspace import beside, finished, join_path
 from harrow.sources.delimited import RATINGS_LAYOUT, checked_lines, field_columns, typed_values
 from harrow.sources.json_instances import decode_json_lines, instance_schema
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
+SPARSE_ROW_SCHEMA = "keys array<bigint>, indices array<bigint>, values array<float>, nnz bigint"
 VALID, QUARANTINE = "valid", "quarantine"
 
 # Files that a micro-batch takes at most: bounds its memory without a batch for every small file.
@@ -89,81 +89,49 @@ def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
 def start_sparse_rows(
     spark: SparkSession, landing: str, ratings_schema, out: str, checkpoint: str, max_files_per_batch: int | None = FILES_PER_BATCH
 ) -> StreamingQuery:
-    """Per-user sparse rows maintained by a streaming aggregation in update mode.
-
-    The state store holds each user's (title, rating) list; after every batch
-    the rows of the users that changed are appended to ``out`` under their batch
-    id. No watermark is set, so late rows are always applied. ``current_rows``
-    reads the latest version of every user and ``compact_rows`` snapshots it.
-    The state grows with the number of users; for large state, configure the
-    RocksDB state store provider
-    (``spark.sql.streaming.stateStore.providerClass``).
+    """Add every batch's new ratings to the per-user sparse rows in ``out``.
+
+    A batch writes one row for each of its users, with the new entries alone, so its work depends on what has
+    landed and not on what is there; ``current_rows`` merges the parts of each user. There is no state to keep
+    between batches and no watermark: late ratings count like any other. A batch that is repeated after a stop
+    counts once.
     """
     ratings = _reader(spark, landing, ratings_schema, max_files_per_batch)
-    triples = interaction_projection(ratings)
-    grouped = triples.groupBy("keys").agg(F.collect_list(F.struct("indices", "values")).alias("entries"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            F.array("keys").alias("keys"),
-            F.sort_array("entries").alias("entries"),
-        ).select(
-            "keys",
-            F.col("entries.indices").alias("indices"),
-            F.col("entries.values").alias("values"),
-            F.size("entries").cast("bigint").alias("nnz"),
-        )
-        rows.write.mode("append").parquet(join_path(out, f"batch_id={batch_id}"))
-
-    return (
-        grouped.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
-        .trigger(availableNow=True)
-        .start()
-    )
+        name = f"batch-{batch_id:09d}"
+        if not finished(out, name, "_SUCCESS"):
+            sparse_rows(interaction_projection(batch)).write.parquet(beside(join_path(out, name)))
 
+    return ratings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert).trigger(availableNow=True).start()
 
-def _latest(versions: DataFrame) -> DataFrame:
-    w = Window.partitionBy("keys").orderBy(F.col("batch_id").desc())
-    return versions.withColumn("__rn", F.row_number().over(w)).where("__rn = 1")
 
+def _parts(spark: SparkSession, out: str, snapshot: str | None) -> tuple[DataFrame, int]:
+    """The rows of the snapshot and of all complete batches after it, and the number of the last batch."""
+    parts, last = spark.createDataFrame([], SPARSE_ROW_SCHEMA), -1
+    if snapshot is not None:
+        covered = spark.read.parquet(snapshot)
+        parts, last = covered.drop("last_batch"), covered.agg(F.coalesce(F.max("last_batch"), F.lit(-1))).first()[0]
+    batches = {path: int(path.rsplit("/", 1)[1].split("-")[1]) for path in finished(out, "batch", "_SUCCESS")}
+    later = [path for path, number in batches.items() if number > last]
+    if later:
+        parts = parts.unionByName(spark.read.schema(SPARSE_ROW_SCHEMA).parquet(*later))
+    return parts, max([last, *batches.values()])
 
-def current_rows(spark: SparkSession, out: str, snapshot: str | None = None) -> DataFrame:
-    """The latest row of every user (a replayed batch writes identical rows, so any copy serves).
 
-    With a ``snapshot`` written by ``compact_rows``, only the batches after the
-    one it covers are read from the log.
-    """
-    log = spark.read.option("basePath", out).parquet(join_path(out, "batch_id=*"))
-    if snapshot is not None:
-        base = spark.read.parquet(snapshot)
-        covered = base.agg(F.max("batch_id")).collect()[0][0]
-        if covered is not None:
-            log = log.where(F.col("batch_id") > F.lit(covered))
-        log = base.select("keys", "indices", "values", "nnz", "batch_id").unionByName(
-            log.select("keys", "indices", "values", "nnz", "batch_id")
-        )
-    return _latest(log).select("keys", "indices", "values", "nnz")
+def current_rows(spark: SparkSession, out: str, snapshot: str | None = None) -> DataFrame:
+    """The sparse row of every user; with a snapshot from ``compact_rows``, only later batches are merged into it."""
+    return merge_sparse_rows(_parts(spark, out, snapshot)[0])
 
 
 def compact_rows(spark: SparkSession, out: str, snapshot: str, previous: str | None = None) -> DataFrame:
-    """Write the latest row of every user, with the batch it came from, to ``snapshot`` (a new folder).
+    """Write the sparse row of every user to ``snapshot``, a new folder, which spares readers the batches so far.
 
-    The per-batch log only grows; a snapshot lets readers skip every batch it
-    covers (``current_rows(..., snapshot=...)``). A previous snapshot can seed
-    the new one. The log itself is left as is.
+    A previous snapshot can seed the new one. The batches stay as they are.
     """
-    log = spark.read.option("basePath", out).parquet(join_path(out, "batch_id=*"))
-    versions = log.select("keys", "indices", "values", "nnz", "batch_id")
-    if previous is not None:
-        base = spark.read.parquet(previous)
-        covered = base.agg(F.max("batch_id")).collect()[0][0]
-        if covered is not None:
-            versions = versions.where(F.col("batch_id") > F.lit(covered))
-        versions = base.select("keys", "indices", "values", "nnz", "batch_id").unionByName(versions)
-    _latest(versions).drop("__rn").write.parquet(snapshot)
-    return spark.read.parquet(snapshot).select("keys", "indices", "values", "nnz")
+    parts, last = _parts(spark, out, previous)
+    merge_sparse_rows(parts).withColumn("last_batch", F.lit(last).cast("bigint")).write.parquet(snapshot)
+    return spark.read.parquet(snapshot).drop("last_batch")
 
 
 # -- feature transform and scoring on arriving instances -----------------------------------------
