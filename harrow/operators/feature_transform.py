@@ -130,7 +130,7 @@ class FittedFeatureTransform(Model):
         if self.count_col not in df.columns and self.sum_cols:
             df = df.withColumn(self.count_col, F.lit(None).cast("bigint"))
         if self.string_cols and self.vocabulary is not None:
-            df = apply_vocabulary(df, self.vocabulary, self.string_cols, self.vocab_sizes)
+            df = apply_vocabulary(df, self.vocabulary, self.string_cols)
         out = list(keep)
         for c in (self.key_col, self.label_col):
             if c and c in dataset.columns and c not in out:

@@ -19,8 +19,9 @@ from harrow.plans.workspace import checkpoint_root
 # Above this many distinct tokens in total, numbering switches from one window
 # task per column to a distributed sort with partition offsets.
 WINDOW_RANK_LIMIT = 2_000_000
-# A column's vocabulary is broadcast to the lookup only up to this many entries.
-BROADCAST_VOCAB_LIMIT = 1_000_000
+# A column's vocabulary is broadcast to the lookup only up to this size; an entry takes ENTRY_BYTES beside its token.
+BROADCAST_BYTES = 64 * 1024 * 1024
+ENTRY_BYTES = 48
 
 UNKNOWN_ID = -1
 
@@ -84,26 +85,27 @@ def vocabulary_sizes(vocab: DataFrame) -> dict[str, int]:
     }
 
 
-def apply_vocabulary(
-    df: DataFrame,
-    vocab: DataFrame,
-    columns: Sequence[str],
-    sizes: dict[str, int] | None = None,
-) -> DataFrame:
+def _small_columns(vocab: DataFrame) -> set[str]:
+    """Columns whose vocabulary is small enough to broadcast."""
+    size = F.sum(F.octet_length("token") + ENTRY_BYTES)
+    return {r[0] for r in vocab.groupBy("column_name").agg(size.alias("size")).where(F.col("size") <= BROADCAST_BYTES).collect()}
+
+
+def apply_vocabulary(df: DataFrame, vocab: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each listed string column by its vocabulary id (-1 when unknown, null or not a token).
 
     One left join per column on the exact value. A column's vocabulary is
-    broadcast when its checked size is under ``BROADCAST_VOCAB_LIMIT``; larger
+    broadcast when its checked size is at most ``BROADCAST_BYTES``; larger
     ones use a shuffle join, where adaptive execution splits hot tokens.
     """
-    sizes = sizes if sizes is not None else vocabulary_sizes(vocab)
+    small = _small_columns(vocab)
     out = df
     for c in columns:
         key, vid = f"__tok_{c}", f"__vid_{c}"
         lookup = vocab.where(F.col("column_name") == c).select(
             F.col("token").alias(key), F.col("vocab_id").alias(vid)
         )
-        if sizes.get(c, 0) <= BROADCAST_VOCAB_LIMIT:
+        if c in small:
             lookup = F.broadcast(lookup)
         out = out.join(lookup, out[c] == lookup[key], "left")
         out = out.withColumn(c, F.coalesce(F.col(vid), F.lit(UNKNOWN_ID).cast("bigint"))).drop(key, vid)

@@ -203,7 +203,7 @@ def feature_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     in_training = table.agg(*[share(~present[c]).alias(c) for c in strings + numerics]).first()
 
     flagged = instances.select(*strings, *numerics, *[present[c].alias(f"{c}__present") for c in strings + numerics])
-    coded = apply_vocabulary(flagged, model.vocabulary, strings, model.vocab_sizes)
+    coded = apply_vocabulary(flagged, model.vocabulary, strings)
     rows = []
     for c in strings + numerics:
         here = F.col(f"{c}__present")

@@ -1,7 +1,8 @@
 """TFRecord files of ``Example`` messages as a Spark data source (``format("tfrecord")``).
 
-Reading: one input partition per ``.tfrecords`` file (the format has no sync
-markers, so a file cannot be split); each task streams its file, verifying
+Reading: the format has no sync markers, so a file can be split only where its index
+says that a record begins. Files without an index take one task each, larger ones with
+an index one task for about every ``splitBytes``. A task streams its part, verifying
 checksums batch by batch, and decodes it into Arrow batches under the schema
 the caller supplies (arrays of long, float, double,
 string or binary). Any map order and packed or unpacked numbers are accepted;
@@ -12,6 +13,8 @@ temporary folder and reports it in its commit message; the driver publishes
 (renames) exactly the reported shards at commit and removes its own temporary
 folder. A retried or speculative task attempt is never reported, so it cannot
 duplicate records. Only ``append`` is supported; nothing existing is removed.
+A shard of several parts gets an index beside it: a hidden JSON file with the shard's
+length and the offsets where parts begin.
 
 File access goes through ``pyarrow.fs``, so local paths and object-store URIs
 work alike.
@@ -19,6 +22,7 @@ work alike.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterator
@@ -52,6 +56,27 @@ from harrow.functions.example_codec import (
 
 SUFFIX = ".tfrecords"
 BATCH_ROWS = 4096
+SPLIT_BYTES = 64 * 1024 * 1024
+
+
+def index_path(path: str) -> str:
+    """Where the index of a record file lies."""
+    folder, slash, name = path.rpartition("/")
+    return f"{folder}{slash}.{name}.index"
+
+
+def file_parts(path: str, split_bytes: int) -> list[tuple[int, int | None]]:
+    """(first byte, number of bytes) for every part of a record file; None stands for all that follows."""
+    fs, inner = _filesystem(path)
+    size = fs.get_file_info(inner).size
+    if size <= split_bytes or fs.get_file_info(index_path(inner)).type != pafs.FileType.File:
+        return [(0, None)]
+    with fs.open_input_stream(index_path(inner)) as stream:
+        index = json.loads(stream.read())
+    # An index of another length belongs to an earlier file of that name.
+    if index["bytes"] != size:
+        return [(0, None)]
+    return [(a, b - a) for a, b in zip(index["parts"], [*index["parts"][1:], size])]
 
 
 def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
@@ -131,20 +156,24 @@ def _column(values: list, dtype: T.ArrayType) -> pa.Array:
 @dataclass
 class _FilePartition(InputPartition):
     path: str
+    start: int
+    length: int | None
 
 
 class _Reader(DataSourceReader):
-    def __init__(self, path: str, schema: T.StructType):
+    def __init__(self, path: str, schema: T.StructType, split_bytes: int):
         self.path = path
         self.schema = schema
+        self.split_bytes = split_bytes
 
     def partitions(self):
-        return [_FilePartition(p) for p in list_record_files(self.path)]
+        return [_FilePartition(p, *part) for p in list_record_files(self.path) for part in file_parts(p, self.split_bytes)]
 
     def read(self, partition: _FilePartition) -> Iterator[pa.RecordBatch]:
         fs, p = _filesystem(partition.path)
         names = [f.name for f in self.schema.fields]
-        with fs.open_input_stream(p) as stream:
+        with fs.open_input_stream(p) if partition.length is None else fs.open_input_file(p) as file:
+            stream = file if partition.length is None else file.get_stream(partition.start, partition.length)
             for payloads in iter_record_batches(stream, BATCH_ROWS):
                 decoded = [decode_example(x) for x in payloads]
                 cols = [_column([d.get(f.name) for d in decoded], f.dataType) for f in self.schema.fields]
@@ -155,12 +184,15 @@ class _Reader(DataSourceReader):
 class _Shard(WriterCommitMessage):
     temporary: str
     final: str
+    length: int
+    parts: list[int]
 
 
 class _Writer(DataSourceArrowWriter):
-    def __init__(self, path: str, schema: T.StructType):
+    def __init__(self, path: str, schema: T.StructType, split_bytes: int):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.split_bytes = split_bytes
         self.job = uuid.uuid4().hex[:16]
         self.kinds = [(f.name, _kind(f.dataType)) for f in schema.fields]
 
@@ -177,10 +209,13 @@ class _Writer(DataSourceArrowWriter):
         fs.create_dir(tmp_dir, recursive=True)
         name = f"part-{part:05d}-{self.job}{SUFFIX}"
         tmp = f"{tmp_dir}/{name}.attempt-{attempt}-{uuid.uuid4().hex[:8]}"
+        parts = [0]
         with fs.open_output_stream(tmp) as out:
             for batch in iterator:
                 if batch.num_rows == 0:
                     continue
+                if out.tell() - parts[-1] >= self.split_bytes:
+                    parts.append(out.tell())
                 features = []
                 for name_, kind in self.kinds:
                     col = batch.column(batch.schema.get_field_index(name_))
@@ -191,7 +226,8 @@ class _Writer(DataSourceArrowWriter):
                     base = offsets[0]
                     features.append((name_, kind, flat[base : offsets[-1]], offsets - base))
                 out.write(frame_records(encode_examples(batch.num_rows, features)))
-        return _Shard(temporary=tmp, final=f"{self.path}/{name}")
+            length = out.tell()
+        return _Shard(temporary=tmp, final=f"{self.path}/{name}", length=length, parts=parts)
 
     def commit(self, messages) -> None:
         fs, _ = _filesystem(self.path)
@@ -200,6 +236,9 @@ class _Writer(DataSourceArrowWriter):
                 continue
             _, src = _filesystem(m.temporary)
             _, dst = _filesystem(m.final)
+            if len(m.parts) > 1:
+                with fs.open_output_stream(index_path(dst)) as out:
+                    out.write(json.dumps({"bytes": m.length, "parts": m.parts}).encode())
             fs.move(src, dst)
         _, tmp_dir = _filesystem(self._temporary_dir())
         if fs.get_file_info(tmp_dir).type == pafs.FileType.Directory:
@@ -218,16 +257,19 @@ class TFRecordDataSource(DataSource):
     def name(cls) -> str:
         return "tfrecord"
 
+    def _split_bytes(self) -> int:
+        return int(self.options.get("splitBytes", SPLIT_BYTES))
+
     def schema(self):
         raise ValueError("the tfrecord source needs a schema: .schema(...) before .load()")
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
-        return _Reader(self.options["path"], schema)
+        return _Reader(self.options["path"], schema, self._split_bytes())
 
     def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceArrowWriter:
         if overwrite:
             raise ValueError("the tfrecord sink only appends; write to a new folder instead")
-        return _Writer(self.options["path"], schema)
+        return _Writer(self.options["path"], schema, self._split_bytes())
 
 
 def register(spark: SparkSession) -> None:
@@ -235,13 +277,13 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(TFRecordDataSource)
 
 
-def write_tfrecords(df, path: str) -> None:
+def write_tfrecords(df, path: str, split_bytes: int = SPLIT_BYTES) -> None:
     """Write ``df`` (array columns) as TFRecord shards of Example messages under ``path``."""
     register(df.sparkSession)
-    df.write.format("tfrecord").mode("append").save(path)
+    df.write.format("tfrecord").mode("append").option("splitBytes", split_bytes).save(path)
 
 
-def read_tfrecords(spark: SparkSession, path: str, schema: T.StructType | str):
+def read_tfrecords(spark: SparkSession, path: str, schema: T.StructType | str, split_bytes: int = SPLIT_BYTES):
     """Read the TFRecord files at ``path`` (a file, a folder or a pattern) with the given schema."""
     register(spark)
-    return spark.read.format("tfrecord").schema(schema).load(path)
+    return spark.read.format("tfrecord").schema(schema).option("splitBytes", split_bytes).load(path)

@@ -119,3 +119,13 @@ def test_skew_report_matches_duckdb(spark, data_root):
     for sf in ("sf0.001", "odd"):
         d = f"{data_root}/{sf}"
         assert_same(fj.feature_skew_report(spark, d), duck(d), fj.FEATURE_SKEW_REPORT_SQL)
+
+
+def test_vocabulary_too_large_to_broadcast(spark, monkeypatch):
+    df = spark.createDataFrame([("a" * 500, "x"), ("b", "y"), ("b", None)], "long_tokens string, short string")
+    vocab = fit_vocabulary(df, df.columns)
+    monkeypatch.setattr("harrow.operators.vocabulary.BROADCAST_BYTES", 300)
+    applied = apply_vocabulary(df, vocab, df.columns)
+    hints = applied._jdf.queryExecution().analyzed().toString().count("ResolvedHint (strategy=broadcast)")
+    assert hints == 1
+    assert sorted(tuple(r) for r in applied.collect()) == [(0, -1), (0, 0), (1, 1)]

@@ -17,6 +17,7 @@ from harrow.functions.example_codec import (
 )
 from harrow.plans import export_jobs as ej
 from harrow.plans.ratings_preparation import SPARSE_ROW_SCHEMA
+from harrow.sources import tfrecord
 from harrow.sources.delimited import invalid_lines, valid_rows
 from harrow.sources.tfrecord import read_tfrecords, write_tfrecords
 from tests.oracle import assert_same, duck
@@ -200,3 +201,25 @@ def test_ratings_preparation_oracle(spark, data_root):
     for sf in ("sf0.01", "odd"):
         d = f"{data_root}/{sf}"
         assert_same(ej.ratings_preparation(spark, d), duck(d), ej.RATINGS_PREPARATION_SQL)
+
+
+def test_large_files_are_read_in_parts(spark, scratch):
+    rows = spark.range(0, 60_000, 1, 1).select(F.array("id").alias("keys"), F.sequence(F.lit(0), F.col("id") % 9).alias("indices"))
+    write_tfrecords(rows, scratch, split_bytes=500_000)
+    read = lambda: read_tfrecords(spark, scratch, rows.schema, split_bytes=500_000)
+    (name,) = [f for f in os.listdir(scratch) if f.endswith(".tfrecords")]
+    parts = read().rdd.getNumPartitions()
+    assert parts >= 3
+    assert read_tfrecords(spark, scratch, rows.schema).rdd.getNumPartitions() == 1
+    assert read().exceptAll(rows).count() == 0 and read().count() == 60_000
+    assert read().groupBy(F.spark_partition_id()).count().count() == parts
+
+    # An index that belongs to a longer file is not used, nor one that is missing.
+    index = tfrecord.index_path(f"{scratch}/{name}")
+    with open(index) as file:
+        text = file.read()
+    with open(index, "w") as file:
+        file.write(text.replace('"bytes": ', '"bytes": 9'))
+    assert read().rdd.getNumPartitions() == 1 and read().count() == 60_000
+    os.remove(index)
+    assert read().rdd.getNumPartitions() == 1 and read().count() == 60_000
