@@ -30,6 +30,8 @@ BLOCK_BYTES = 64 * 1024 * 1024
 # Users and items in one matrix product: 32 MB of scores.
 USERS_PER_STEP = 4096
 ITEMS_PER_STEP = 1024
+# How much closer than any item so far the approximate search expects another one to point.
+MARGIN = 1.15
 # Scores closer than this (relative) to the k-th best are re-scored exactly.
 TIE_TOLERANCE = 1e-9
 
@@ -48,8 +50,8 @@ def _candidates(users: np.ndarray, items: np.ndarray, k: int, without, exact: bo
     """Rows of users and of items for every pair that can be among the user's k best.
 
     ``items`` come longest first. No item can score above ``|u| * |item|``, so a user is done as soon as the
-    longest item left is too short to reach the k-th best score. If not ``exact``, the best cosine among the first
-    items stands in for the highest possible one, which ends the search earlier.
+    longest item left is too short to reach the k-th best score. If not ``exact``, the best cosine so far and
+    a margin stand in for the highest possible one, which ends the search earlier.
     """
     lengths, norms = np.linalg.norm(users, axis=1), np.linalg.norm(items, axis=1)
     best = np.full((len(users), k), -np.inf)
@@ -58,7 +60,7 @@ def _candidates(users: np.ndarray, items: np.ndarray, k: int, without, exact: bo
     found = []
     for start in range(0, len(items), ITEMS_PER_STEP):
         kth = best[searching].min(axis=1)
-        within = lengths[searching] * cosine[searching] * norms[start] >= kth - _slack(kth)
+        within = lengths[searching] * np.minimum(cosine[searching] * MARGIN, 1) * norms[start] >= kth - _slack(kth)
         searching, kth = searching[within], kth[within]
         if not len(searching):
             break
@@ -80,6 +82,9 @@ def _candidates(users: np.ndarray, items: np.ndarray, k: int, without, exact: bo
             continue
         hits = scores[at, item]
         found.append((searching[at], item + start, hits))
+        if not exact:
+            closeness = hits / np.maximum(lengths[searching[at]] * norms[item + start], np.finfo(float).tiny)
+            np.maximum.at(cosine, searching[at], np.minimum(closeness, 1))
         order = np.lexsort((-hits, at))
         rank = np.arange(len(at)) - np.searchsorted(at, at)
         top = rank < k
@@ -222,7 +227,6 @@ def approximate_top_k(
     """About the k best items per user by dot product, usually after a fraction of the catalogue.
 
     The exact search goes on while the longest item left could still matter if it pointed exactly the user's way. This
-    one expects no item to point closer to that way than the closest of the ``ITEMS_PER_STEP`` longest items, and stops
-    sooner. Scores are exact; only an unusually well aligned short item can be missed.
+    one expects no item to point much closer to that way (``MARGIN``) than the closest one so far, and stops sooner. Scores are exact; only an unusually well aligned short item can be missed.
     """
     return _search(_factors(users, user_id, features), _factors(items, item_id, features), k, exact=False)
