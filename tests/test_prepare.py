@@ -37,6 +37,21 @@ def test_epoch_batches(spark):
     assert first != second
 
 
+def test_epochs_share_one_exchange(spark, scratch):
+    """Each row is shuffled once, not once for every epoch."""
+    spark.range(1000).selectExpr("id AS k", "repeat('x', 50) AS s").write.parquet(scratch + "/rows")
+    out = epoch_batches(spark.read.parquet(scratch + "/rows"), epochs=5, batch_size=64, shards=4)
+    assert out.count() == 5000
+    out.write.format("noop").mode("overwrite").save()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = out.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # A reused exchange is printed with the one that it stands for.
+    assert plan.count("ReusedExchange") == 4 and plan.count("Exchange hashpartitioning") == 5
+
+
 def test_write_predictions(spark, scratch):
     df = spark.createDataFrame([(1, 0.5), (2, 1.5)], "id long, prediction double")
     write_predictions(df, scratch + "/csv", "id", "csv")
