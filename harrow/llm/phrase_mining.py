@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harrow.llm.exchange import decode_gaps, encode_gaps
-from harrow.llm.text_arrays import LOWER, byte_sums, find_words, mix, pieces, range_hashes
+from harrow.llm.text_arrays import LOWER, byte_sums, find_words, mix, pieces, range_hashes, word_hashes
 from harrow.plans.shipping import ship_package
 from harrow.plans.workspace import join_path, new_work_dir
 from harrow.sources.tables import read_table, spread
@@ -118,12 +118,11 @@ def _words(batches, block_bytes=BLOCK_BYTES):
                 words = find_words(piece._replace(data=data), IN_WORD)
                 if not len(words.starts):
                     continue
-                breaks = np.concatenate([[0], np.cumsum(ENDS_PIECE[data])])
-                apart = np.zeros(len(words.starts), bool)
-                apart[1:] = breaks[words.starts[1:]] > breaks[words.ends[:-1]]
+                # No word holds a byte that ends a piece, so one stands before it where their count grows.
+                apart = np.diff(np.searchsorted(np.flatnonzero(ENDS_PIECE[data]), words.starts), prepend=0) > 0
                 apart[words.rows[words.rows < len(apart)]] = True
                 places = np.arange(len(apart)) + np.cumsum(apart)
-                hashes = range_hashes(byte_sums(data), words.starts, words.ends)
+                hashes = word_hashes(data, words.starts, words.ends)
                 _, first, groups, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
                 # Common words get small numbers, which take less room.
                 order = np.argsort(-counts, kind="stable")

@@ -116,6 +116,18 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``range_hashes`` of sorted ranges that do not overlap, with running sums of about ``PIECE_BYTES`` at a time."""
+    hashes = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        at = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, at + PIECE_BYTES, "right")))
+        hashes[first:last] = range_hashes(byte_sums(data[at : ends[last - 1]]), starts[first:last] - at, ends[first:last] - at)
+        first = last
+    return hashes
+
+
 def window_hashes(sums: np.ndarray, width: int) -> np.ndarray:
     """The hash of every ``width`` consecutive bytes, as ``range_hashes`` gives it."""
     if len(sums) <= width:

@@ -1,7 +1,10 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from harrow.llm import phrase_mining
@@ -65,3 +68,15 @@ def test_texts_without_phrases(spark):
     docs = spark.createDataFrame([("a b c", "en", "", 0, 0, 0.0)], SCHEMA)
     assert collocations(docs).count() == 0
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_a_block_of_words_takes_little_memory_beside_its_text(monkeypatch):
+    monkeypatch.setattr(phrase_mining, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    size = 4 << 20
+    text = ("some words, and others that follow them. " * (size // 41 + 1))[:size]
+    batch = pa.record_batch({"lang": ["en"], "text": [text]})
+    tracemalloc.start()
+    blocks = sum(1 for _ in phrase_mining._words([batch], size))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert blocks == 1 and peak < 25 * size
