@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as pads
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +21,18 @@ from pyspark.sql import functions as F
 from harrow.functions.columns import sequential_dot
 from harrow.operators.indexing import dense_ids
 from harrow.plans.shipping import ship_package
-from harrow.plans.workspace import checkpoint_root
+from harrow.plans.workspace import checkpoint_root, file_system, join_path, new_work_dir
 
 # Id maps up to this many rows are broadcast into the ratings join.
 BROADCAST_ID_MAP_ROWS = 5_000_000
 INT32_MAX = 2**31 - 1
+VECTORS = "id long, features array<double>"
 # Ratings a block of users or titles holds on average; few data are cut into LEAST_BLOCKS.
 RATINGS_PER_BLOCK = 5_000_000
 LEAST_BLOCKS = 10
+# Rated pairs that a task of the weighted factorisation holds on average, and those it multiplies at once.
+PAIRS_PER_TASK = 2_000_000
+PAIRS_AT_ONCE = 20_000
 
 
 @dataclass
@@ -115,38 +120,89 @@ def fold_in_users(
     rated = ratings.where(F.col(rating_col).isNotNull()).groupBy(
         F.col(user_col).cast("bigint").alias("own"), F.col(item_col).cast("bigint").alias("other")
     ).agg(F.count(F.lit(1)).cast("double").alias("weight"), F.sum(F.col(rating_col).cast("double")).alias("target"))
-    return _solve(rated, item_vectors, width, reg_param * np.eye(width))
+    if not width:
+        return ratings.sparkSession.createDataFrame([], VECTORS)
+    f = F.col("f")
+    terms = [F.col("weight") * f[i] * f[j] for i, j in _above(width)] + [F.col("target") * f[i] for i in range(width)]
+    known = item_vectors.select(F.col("id").alias("other"), F.col("features").cast("array<double>").alias("f"))
+    equations = rated.join(known, "other").groupBy("own").agg(F.array(*[F.sum(t) for t in terms]).alias("sums"))
+    return _solve(equations, width, reg_param * np.eye(width))
 
 
 def _width(vectors: DataFrame) -> int:
     return vectors.agg(F.max(F.size("features"))).first()[0] or 0
 
 
-def _solve(rated: DataFrame, vectors: DataFrame, width: int, common: np.ndarray) -> DataFrame:
-    """The vector (id, features) of every ``own`` id that fits its ratings by the vectors of the ``other`` side.
+def _above(width: int) -> list[tuple[int, int]]:
+    """The places on and above the diagonal of a square matrix."""
+    return [(i, j) for i in range(width) for j in range(i, width)]
+
 
-    ``rated`` has own, other, weight and target; the vector solves (common + sum of weight f f') x = sum of
-    target f over the vectors f of its ratings.
+def _solve(equations: DataFrame, width: int, common: np.ndarray) -> DataFrame:
+    """The vector (id, features) of every ``own`` id that solves its normal equations.
+
+    ``sums`` holds the sum of weight f f' over the vectors f of its ratings, on and above the diagonal, and the sum
+    of target f; the vector solves (common + the former) x = the latter.
     """
-    if not width:
-        return rated.sparkSession.createDataFrame([], "id long, features array<double>")
-    above = [(i, j) for i in range(width) for j in range(i, width)]
-    known = vectors.select(F.col("id").alias("other"), F.col("features").cast("array<double>").alias("f"))
-    f = F.col("f")
-    sums = [F.sum(F.col("weight") * f[i] * f[j]) for i, j in above] + [F.sum(F.col("target") * f[i]) for i in range(width)]
-    equations = rated.join(known, "other").groupBy("own").agg(F.array(*sums).alias("sums"))
 
     def solve(batches):
+        above = _above(width)
         rows, columns = np.array(above, np.int64).reshape(-1, 2).T
         for batch in batches:
             sums = batch.column("sums").flatten().to_numpy().reshape(batch.num_rows, -1)
             left = np.zeros((batch.num_rows, width, width))
             left[:, rows, columns] = left[:, columns, rows] = sums[:, : len(above)]
             found = np.linalg.solve(left + common, sums[:, len(above) :, None])[:, :, 0]
-            features = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), width).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("own"), features], ["id", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column("own"), _lists(found)], ["id", "features"])
+
+    return equations.mapInArrow(solve, VECTORS)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.float64()))
+
 
-    return equations.mapInArrow(solve, "id long, features array<double>")
+def _read_vectors(path: str, ids: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors in ``path`` of the sorted ``ids``, and which of them have one."""
+    fs, folder = file_system(path)
+    vectors, known = np.zeros((len(ids), width)), np.zeros(len(ids), bool)
+    stored = pads.dataset(folder, filesystem=fs, format="parquet")
+    for batch in stored.to_batches(
+        columns=["id", "features"], filter=pads.field("id").is_valid(), use_threads=False, batch_readahead=1, fragment_readahead=1
+    ):
+        found = batch.column("id").to_numpy()
+        at = np.minimum(np.searchsorted(ids, found), len(ids) - 1)
+        hit = ids[at] == found
+        vectors[at[hit]] = batch.column("features").flatten().to_numpy().reshape(-1, width)[hit]
+        known[at[hit]] = True
+    return vectors, known
+
+
+def _block_sums(path: str, width: int, weight: float):
+    """What the rated pairs of a task, sorted by ``own``, add to the normal equations of each ``own`` id.
+
+    The task reads the vectors of its ``other`` ids from the files in ``path``.
+    """
+
+    def run(batches):
+        received = [b for b in batches if b.num_rows]
+        if not received:
+            return
+        pairs = pa.Table.from_batches(received)
+        ids, at = np.unique(pairs["other"].to_numpy(), return_inverse=True)
+        vectors, known = _read_vectors(path, ids, width)
+        if not known.all():
+            pairs, at = pairs.filter(pa.array(known[at])), at[known[at]]
+        rows, columns = np.array(_above(width), np.int64).reshape(-1, 2).T
+        for first in range(0, len(at), PAIRS_AT_ONCE):
+            part = pairs.slice(first, PAIRS_AT_ONCE).combine_chunks()
+            own = part["own"].chunk(0).dictionary_encode("encode")
+            f = vectors[at[first : first + PAIRS_AT_ONCE]]
+            terms = np.concatenate([weight * f[:, rows] * f[:, columns], part["target"].to_numpy()[:, None] * f], axis=1)
+            starts = np.flatnonzero(np.diff(own.indices.to_numpy(), prepend=-1))
+            yield pa.RecordBatch.from_arrays([own.dictionary, _lists(np.add.reduceat(terms, starts))], ["own", "sums"])
+
+    return run
 
 
 def fit_weighted_factors(
@@ -165,33 +221,51 @@ def fit_weighted_factors(
     Dot products approximate a pair's mean rating with weight 1, and 0 for every pair without a
     rating with weight ``unobserved_weight``. The unrated pairs are never listed: their
     share is one rank-by-rank matrix for all users, summed over the items' vectors, and
-    likewise for the items. Each half step joins the rated pairs to the other side's vectors and
-    sums the normal equations; a popular item is a partial sum in many tasks.
+    likewise for the items. The rated pairs are dealt to tasks twice, in the order of users and of items,
+    and stay there. In each half step a task reads the other side's vectors from files and sums
+    the normal equations of its own side, so only these sums are shuffled; a popular item is a
+    partial sum in many tasks.
     """
-    ship_package(ratings.sparkSession)
-    checkpoint_root(ratings.sparkSession)
+    spark = ratings.sparkSession
+    ship_package(spark)
+    checkpoint_root(spark)
+    folder = new_work_dir(spark, "weighted_factors")
+    tasks = max(LEAST_BLOCKS, math.ceil(ratings.count() / PAIRS_PER_TASK))
     # A pair whose ratings are all missing was seen, but says nothing in its favour.
     rating = F.when(~F.isnan(rating_col), F.col(rating_col).cast("double"))
-    pairs = (
-        ratings.groupBy(F.col(user_col).cast("bigint").alias("user"), F.col(item_col).cast("bigint").alias("item"))
-        .agg(F.coalesce(F.avg(rating), F.lit(0.0)).alias("target"))
-        .checkpoint()
+    pairs = ratings.groupBy(F.col(user_col).cast("bigint").alias("user"), F.col(item_col).cast("bigint").alias("item")).agg(
+        F.coalesce(F.avg(rating), F.lit(0.0)).alias("target")
     )
-    chance = lambda k: F.pmod(F.xxhash64(F.lit(seed), F.lit(k), "item"), F.lit(1 << 20)) / float(1 << 20)
-    items = pairs.select("item").distinct().select(F.col("item").alias("id"), F.array(*[chance(k) for k in range(rank)]).alias("features"))
-    above = [(i, j) for i in range(rank) for j in range(rank)]
+    by_user = pairs.repartitionByRange(tasks, "user", "item").sortWithinPartitions("user").checkpoint()
+    by_item = by_user.repartitionByRange(tasks, "item", "user").sortWithinPartitions("item").checkpoint()
 
-    def half_step(own: str, other: str, vectors: DataFrame) -> DataFrame:
+    def stored(vectors: DataFrame, name: str) -> tuple[DataFrame, str]:
+        path = join_path(folder, name)
+        vectors.write.parquet(path)
+        return spark.read.schema(VECTORS).parquet(path), path
+
+    def half_step(dealt: DataFrame, own: str, other: str, known: tuple[DataFrame, str], name: str) -> tuple[DataFrame, str]:
+        vectors, path = known
         f = F.col("features")
-        products = vectors.agg(*[F.sum(f[i] * f[j]) for i, j in above]).first()
+        products = vectors.agg(*[F.sum(f[i] * f[j]) for i in range(rank) for j in range(rank)]).first()
         everyone = np.array([v or 0.0 for v in products]).reshape(rank, rank)
-        rated = pairs.select(F.col(own).alias("own"), F.col(other).alias("other"), F.lit(1 - unobserved_weight).alias("weight"), "target")
-        return _solve(rated, vectors, rank, unobserved_weight * everyone + reg_param * np.eye(rank)).checkpoint()
+        rated = dealt.where(F.col(other).isNotNull()).select(F.col(own).alias("own"), F.col(other).alias("other"), "target")
+        sums = [F.sum(F.col("sums")[k]) for k in range(len(_above(rank)) + rank)]
+        equations = (
+            rated.mapInArrow(_block_sums(path, rank, 1 - unobserved_weight), "own long, sums array<double>")
+            .groupBy("own")
+            .agg(F.array(*sums).alias("sums"))
+        )
+        return stored(_solve(equations, rank, unobserved_weight * everyone + reg_param * np.eye(rank)), name)
 
-    for _ in range(iterations):
-        users = half_step("user", "item", items)
-        items = half_step("item", "user", users)
-    return Factors(users=half_step("user", "item", items), items=items, rank=rank)
+    chance = lambda k: F.pmod(F.xxhash64(F.lit(seed), F.lit(k), "item"), F.lit(1 << 20)) / float(1 << 20)
+    first = by_item.select("item").distinct().select(F.col("item").alias("id"), F.array(*[chance(k) for k in range(rank)]).alias("features"))
+    items = stored(first, "items-0")
+    for step in range(1, iterations + 1):
+        users = half_step(by_user, "user", "item", items, f"users-{step}")
+        items = half_step(by_item, "item", "user", users, f"items-{step}")
+    users = half_step(by_user, "user", "item", items, "users")
+    return Factors(users=users[0], items=items[0], rank=rank)
 
 
 def score_ratings(

@@ -1,6 +1,9 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from harrow.models import factorization
 from harrow.models.factorization import fit_weighted_factors
 from harrow.operators import topk
 from harrow.operators.split import train_eval
@@ -64,3 +67,22 @@ def test_unseen_titles_rank_held_out_ones_well(spark, sf0001):
     recall = lambda lists: np.mean([len(set(lists[u]) & w) / len(w) for u, w in wanted.items()])
     assert recall(listed) >= 0.5 * recall(best)
 
+
+
+def test_a_task_adds_up_the_pairs_of_a_user_before_they_are_shuffled(tmp_path, monkeypatch):
+    monkeypatch.setattr(factorization, "PAIRS_AT_ONCE", 50)
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(30, 3))
+    pq.write_table(pa.table({"id": [*range(30), None], "features": [*vectors.tolist(), [1.0, 1.0, 1.0]]}), tmp_path / "part-0.parquet")
+    own = sorted(rng.integers(0, 6, 198).tolist())
+    pairs = pa.table({"own": pa.array([None, None, *own], pa.int64()), "other": rng.integers(0, 33, 200), "target": rng.normal(size=200)})
+    rows = [r for b in factorization._block_sums(str(tmp_path), 3, 0.9)(pairs.to_batches(70)) for r in b.to_pylist()]
+    # One row for each of the seven ids, and another where the pairs of one id are cut.
+    assert len(rows) <= 7 + 3
+    for user in {r["own"] for r in rows}:
+        want = np.zeros(9)
+        for p in pairs.to_pylist():
+            if p["own"] == user and p["other"] < 30:
+                f = vectors[p["other"]]
+                want += [*(0.9 * np.outer(f, f)[np.triu_indices(3)]), *(p["target"] * f)]
+        assert np.allclose(sum(np.array(r["sums"]) for r in rows if r["own"] == user), want)
