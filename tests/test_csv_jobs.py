@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from harrow.functions.csv_fields import field, fits_long, raw_fields
 from harrow.plans import csv_jobs as cj
 from harrow.plans.ratings_preparation import prepare_ratings, prepared_rows, quarantine
-from harrow.sources.delimited import RATINGS_LAYOUT, invalid_lines, read_csv_with_defaults, typed_scan, valid_rows
+from harrow.sources.delimited import RATINGS_LAYOUT, checked_lines, invalid_lines, read_csv_with_defaults, typed_scan, valid_rows
 from tests.oracle import assert_same, duck
 
 DECIMAL = re.compile(r"-?[0-9]+(\.[0-9]+)?")
@@ -153,6 +153,12 @@ def test_long_quoted_fields_and_large_ids_are_quarantined(spark):
     assert [tuple(r) for r in found.collect()] == [(666_666, False), (20, False), (1, True)]
 
 
+def test_a_line_is_cut_once_for_all_its_fields(spark, capsys):
+    lines = spark.createDataFrame([("f.csv", 2, "1,2,3.0,4")], "file_name string, line_no long, line string")
+    checked_lines(lines).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+
+
 def test_header_names_decide_the_columns(spark, scratch):
     with open(f"{scratch}/t.csv", "w", encoding="utf-8") as file:
         file.write("b,a\n1,NA\n")
