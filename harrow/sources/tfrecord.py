@@ -48,6 +48,7 @@ from harrow.functions.example_codec import (
     FLOAT,
     INT64,
     RecordError,
+    decode_columns,
     decode_example,
     encode_examples,
     frame_records,
@@ -153,6 +154,15 @@ def _column(values: list, dtype: T.ArrayType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), flat, mask=mask)
 
 
+def _decoded_column(has: np.ndarray, lengths: np.ndarray, values, dtype: T.ArrayType) -> pa.Array:
+    """An Arrow list column from what ``decode_columns`` gives for a feature."""
+    element = _arrow_type(dtype).value_type
+    flat = values.cast(element) if isinstance(values, pa.Array) else pa.array(values.astype(element.to_pandas_dtype()))
+    offsets = np.zeros(len(has) + 1, dtype=np.int32)
+    offsets[1:][has] = lengths
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(offsets, dtype=np.int32)), flat, mask=pa.array(~has))
+
+
 @dataclass
 class _FilePartition(InputPartition):
     path: str
@@ -172,11 +182,16 @@ class _Reader(DataSourceReader):
     def read(self, partition: _FilePartition) -> Iterator[pa.RecordBatch]:
         fs, p = _filesystem(partition.path)
         names = [f.name for f in self.schema.fields]
+        kinds = {f.name: _kind(f.dataType) for f in self.schema.fields}
         with fs.open_input_stream(p) if partition.length is None else fs.open_input_file(p) as file:
             stream = file if partition.length is None else file.get_stream(partition.start, partition.length)
             for payloads in iter_record_batches(stream, BATCH_ROWS):
-                decoded = [decode_example(x) for x in payloads]
-                cols = [_column([d.get(f.name) for d in decoded], f.dataType) for f in self.schema.fields]
+                columns = decode_columns(payloads, kinds)
+                if columns is not None:
+                    cols = [_decoded_column(*columns[f.name], f.dataType) for f in self.schema.fields]
+                else:
+                    decoded = [decode_example(x) for x in payloads]
+                    cols = [_column([d.get(f.name) for d in decoded], f.dataType) for f in self.schema.fields]
                 yield pa.RecordBatch.from_arrays(cols, names=names)
 
 

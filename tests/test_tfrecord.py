@@ -1,5 +1,6 @@
 import os
 import struct
+import sys
 
 import numpy as np
 import pytest
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from harrow.functions.crc32c import crc32c, crc32c_many, mask
 from harrow.functions.example_codec import (
+    BYTES,
     FLOAT,
     INT64,
     RecordError,
+    decode_columns,
     decode_example,
     encode_examples,
     frame_records,
@@ -223,3 +226,36 @@ def test_large_files_are_read_in_parts(spark, scratch):
     assert read().rdd.getNumPartitions() == 1 and read().count() == 60_000
     os.remove(index)
     assert read().rdd.getNumPartitions() == 1 and read().count() == 60_000
+
+
+def test_batches_of_records_take_no_more_calls_for_more_rows():
+    rng = np.random.default_rng(5)
+
+    def features(n):
+        offsets = np.concatenate([[0], np.cumsum(rng.integers(0, 4, n))])
+        total = offsets[-1]
+        texts = np.array(["", "é", "ab" * 70], dtype=object)[rng.integers(0, 3, total)]
+        return [("i", INT64, rng.integers(-(2**62), 2**62, total), offsets), ("f", FLOAT, rng.random(total, np.float32), offsets), ("s", BYTES, texts, offsets)]
+
+    calls = {}
+    for n in (20, 2000):
+        profile, rows = [], features(n)
+        sys.setprofile(lambda frame, event, arg: profile.append(frame.f_code.co_name) if event == "call" else None)
+        try:
+            payloads = encode_examples(n, rows[:2])
+            columns = decode_columns(payloads, {"i": INT64, "f": FLOAT})
+        finally:
+            sys.setprofile(None)
+        calls[n] = len(profile)
+        payloads = encode_examples(n, rows)
+        columns = decode_columns(payloads, {"i": INT64, "f": FLOAT, "s": BYTES, "none": INT64})
+        single = [decode_example(p) for p in payloads]
+        for name in ("i", "f", "s"):
+            has, lengths, values = columns[name]
+            assert has.all() and lengths.tolist() == [len(d[name]) for d in single]
+            values = values.to_pylist() if name == "s" else values.tolist()
+            assert values == [v for d in single for v in d[name]]
+        assert not columns["none"][0].any()
+    assert calls[2000] < 2 * calls[20]
+    # Records of another layout, or cut off, are left to the decoder of single records.
+    assert decode_columns([*payloads, b""], {"i": INT64}) is None and decode_columns([payloads[0][:-1]], {"i": INT64}) is None
