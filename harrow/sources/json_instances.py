@@ -7,9 +7,10 @@ as ``12.0`` are accepted for 64-bit integer columns. A line that is not a JSON
 object, or a value of the wrong JSON type (a number for a string column, text
 for a number column, a fraction for an integer column), fails the job.
 
-Each line is parsed once into a VARIANT; every field's JSON type is checked
-with ``schema_of_variant`` and its value extracted with ``variant_get``. All of
-it is built-in Spark expressions in the scan stage: no Python, no exchange.
+The values come from ``from_json``, which reads all fields of a line in one
+pass but is lenient about types. So each line is also parsed into a VARIANT,
+which rejects malformed lines and tells every field's JSON type. All of it is
+built-in Spark expressions in the scan stage: no Python, no exchange.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from pyspark.sql import types as T
 
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
-NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 # Integral columns are read through a wide decimal so that 12.0 is accepted and then checked.
-WIDE_DECIMAL = "decimal(38,18)"
+WIDE_DECIMAL = T.DecimalType(38, 18)
+# Fields whose checks share one generated method.
+FIELDS_AT_ONCE = 5
 
 
 def instance_schema(training_schema: T.StructType, label_col: str | None) -> T.StructType:
@@ -35,26 +37,27 @@ def _path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 
 
-def _field(raw: Column, kind: Column, f: T.StructField) -> tuple[Column, Column]:
-    """(value, type problem or null) of one field, from its sub-variant ``raw`` and JSON type ``kind``."""
-    present = raw.isNotNull() & (kind != "VOID")
+def _read_type(f: T.StructField) -> T.DataType:
+    """The type that a field is read with before it is checked."""
+    if isinstance(f.dataType, INTEGRAL):
+        return WIDE_DECIMAL
+    if isinstance(f.dataType, (T.StringType, T.BooleanType, *FRACTIONAL)):
+        return f.dataType
+    raise ValueError(f"unsupported instance column type {f.dataType}")
+
+
+def _type_fits(value: Column, kind: Column, f: T.StructField) -> Column:
+    """Whether a value of JSON type ``kind`` (null for none) can stand in the field."""
     if isinstance(f.dataType, T.StringType):
-        ok = kind == "STRING"
-        value = F.variant_get(raw, "$", "string")
-    elif isinstance(f.dataType, INTEGRAL):
-        number = F.variant_get(raw, "$", WIDE_DECIMAL)
-        ok = kind.rlike(NUMBER_KINDS) & (number == F.floor(number))
-        value = number.cast(f.dataType)
-    elif isinstance(f.dataType, FRACTIONAL):
-        ok = kind.rlike(NUMBER_KINDS)
-        value = F.variant_get(raw, "$", f.dataType.simpleString())
-    elif isinstance(f.dataType, T.BooleanType):
-        ok = kind == "BOOLEAN"
-        value = F.variant_get(raw, "$", "boolean")
-    else:
-        raise ValueError(f"unsupported instance column type {f.dataType}")
-    problem = F.when(present & ~ok, F.concat(F.lit(f"{f.name}: "), kind))
-    return F.when(present & ok, value).cast(f.dataType), problem
+        return kind == "STRING"
+    if isinstance(f.dataType, T.BooleanType):
+        return kind == "BOOLEAN"
+    whole = kind == "BIGINT"
+    other = (kind == "DOUBLE") | kind.startswith("DECIMAL")
+    if isinstance(f.dataType, INTEGRAL):
+        other = other & (value == F.floor(value))
+    # A number too large for the column's type is read as null.
+    return value.isNotNull() & (whole | other)
 
 
 def decode_json_lines(
@@ -65,36 +68,37 @@ def decode_json_lines(
 ) -> DataFrame:
     """``keep`` columns followed by the typed fields of ``schema`` decoded from ``line_col``.
 
-    The values and the first type problem come out of one generator, so the
-    failing filter reads only the problem column and cannot be pushed below the
-    parse.
+    The values and the first type problem come out of generators, so the failing
+    filter reads only their problem columns and cannot be pushed below the parse.
     """
     keep_cols = [F.col(c) for c in keep]
-    # Each stage's expensive expressions become columns that the next stage
-    # reads several times; the optimizer keeps such stages apart, so every line
-    # is parsed once and every field is looked up and typed once.
-    parsed = lines.select(*keep_cols, F.parse_json(F.col(line_col)).alias("__v"))
-    fields = parsed.select(
+    # What a stage computes is read several times by the next one; the optimizer
+    # keeps such stages apart, so every line is parsed and every field looked up once.
+    reading = T.StructType([T.StructField(f.name, _read_type(f)) for f in schema.fields])
+    parsed = lines.select(*keep_cols, F.from_json(line_col, reading).alias("__row"), F.parse_json(F.col(line_col)).alias("__v"))
+    typed = parsed.select(
         *keep_cols,
+        "__row",
         F.schema_of_variant("__v").alias("__root"),
-        *[F.variant_get("__v", _path(f.name), "variant").alias(f"__r{i}") for i, f in enumerate(schema.fields)],
-    )
-    typed = fields.select(
-        *keep_cols,
-        "__root",
-        *[F.col(f"__r{i}") for i in range(len(schema.fields))],
-        *[F.schema_of_variant(f"__r{i}").alias(f"__k{i}") for i in range(len(schema.fields))],
-    )
-    decoded = [_field(F.col(f"__r{i}"), F.col(f"__k{i}"), f) for i, f in enumerate(schema.fields)]
-    not_object = F.when(~F.col("__root").startswith("OBJECT"), F.lit("not a JSON object"))
-    first_problem = F.coalesce(not_object, *[p for _, p in decoded])
-    row = F.struct(
-        *[F.col(c).alias(c) for c in keep],
-        *[value.alias(f.name) for (value, _), f in zip(decoded, schema.fields)],
-        first_problem.alias("__problem"),
+        *[
+            F.nullif(F.schema_of_variant(F.variant_get("__v", _path(f.name), "variant")), F.lit("VOID")).alias(f"__k{i}")
+            for i, f in enumerate(schema.fields)
+        ],
     )
-    out = typed.select(F.inline(F.array(row)))
-    guard = F.when(
-        F.col("__problem").isNotNull(), F.raise_error(F.concat(F.lit("bad JSON instance: "), F.col("__problem")))
-    ).otherwise(F.lit(True))
-    return out.where(guard).drop("__problem")
+    # Java never compiles a generated method that is too long, and runs it far slower;
+    # each generator gets a method of its own, so it takes a few fields only.
+    found = [F.when(~F.col("__root").startswith("OBJECT"), F.lit("not a JSON object"))]
+    out, problems = typed, []
+    for start in range(0, len(schema.fields), FIELDS_AT_ONCE):
+        row = []
+        for i, f in list(enumerate(schema.fields))[start : start + FIELDS_AT_ONCE]:
+            value, kind = F.col("__row").getField(f.name), F.col(f"__k{i}")
+            row.append(value.cast(f.dataType).alias(f"__f{i}"))
+            found.append(F.when(kind.isNotNull() & ~_type_fits(value, kind, f), F.concat(F.lit(f"{f.name}: "), kind)))
+        name = f"__problem{start}"
+        out = out.select("*", F.inline(F.array(F.struct(*row, F.coalesce(*found).alias(name)))))
+        problems.append(F.col(name))
+        found = []
+    problem = F.coalesce(*problems)
+    guard = F.when(problem.isNotNull(), F.raise_error(F.concat(F.lit("bad JSON instance: "), problem))).otherwise(F.lit(True))
+    return out.where(guard).select(*keep_cols, *[F.col(f"__f{i}").alias(f.name) for i, f in enumerate(schema.fields)])

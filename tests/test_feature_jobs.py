@@ -109,12 +109,21 @@ def test_json_decoding_rejects_wrong_types(spark):
     rows = sorted(decode_json_lines(df, schema).collect(), key=lambda r: r.line_no)
     assert (rows[0].id, rows[0].s, rows[0].d) == (12, "café", 5.0)
     assert all(r.id is None and r.s is None for r in rows[1:])
-    for bad in ["5", "[1, 2]", '{"id": "12"}', '{"id": 12.5}', '{"s": 5}', '{"d": "1.5"}', "not json"]:
+    for bad in ["5", "[1, 2]", '{"id": "12"}', '{"id": 12.5}', '{"s": 5}', '{"d": "1.5"}', "not json", '{"id": 1e30}', '{"id": 123456789012345678901234567890}']:
         one = spark.createDataFrame([("f", 1, bad)], "file_name string, line_no long, line string")
         with pytest.raises(Exception):
             decode_json_lines(one, schema).collect()
 
 
+def test_json_decoding_generates_methods_that_java_compiles(spark, sf0001):
+    plan = fj.json_instance_scan(spark, sf0001)._jdf.queryExecution().executedPlan()
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(plan)
+    longest = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    # Java leaves methods of more than 8000 bytes to its interpreter.
+    assert longest and max(longest) <= 8000
+
+
 def test_skew_report_matches_duckdb(spark, data_root):
     for sf in ("sf0.001", "odd"):
         d = f"{data_root}/{sf}"
